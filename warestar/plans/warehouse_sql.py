@@ -44,3 +44,70 @@ SELECT customer_name,
        CASE WHEN strpos(t, ' ') > 0 THEN substring(t, strpos(t, ' ') + 1) END AS last_name
 FROM (SELECT DISTINCT customer_name, trim(customer_name, ' ') AS t FROM order_export WHERE customer_name IS NOT NULL)
 """
+
+_PK = [
+    ("dim_people", "region_id", "dim_people"),
+    ("dim_products", "product_id", "dim_products"),
+    ("dim_customers", "customer_id", "dim_customers"),
+    ("dim_customer_details", "customer_details_id", "dim_customer_details"),
+    ("dim_orders", "order_id", "orders_with_return_flag"),
+    ("order_returns", "return_id", "order_returns"),
+    ("fact_order_sales", "order_sales_id", "fact_order_sales"),
+]
+CHECK_PRIMARY_KEYS_SQL = _over_build(
+    "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, CAST({key} AS VARCHAR) AS key_value, count(*) AS row_count "
+        f"FROM {view} GROUP BY {key} HAVING {key} IS NULL OR count(*) > 1"
+        for name, key, view in _PK
+    )
+)
+
+_FK = [
+    ("dim_customer_details", "dim_customer_details", "customer_id", "dim_customers", "customer_id"),
+    ("dim_customer_details", "dim_customer_details", "region_id", "dim_people", "region_id"),
+    ("dim_orders", "orders_with_return_flag", "customer_id", "dim_customers", "customer_id"),
+    ("dim_orders", "orders_with_return_flag", "customer_details_id", "dim_customer_details", "customer_details_id"),
+    ("dim_orders", "orders_with_return_flag", "product_id", "dim_products", "product_id"),
+    ("dim_orders", "orders_with_return_flag", "region_id", "dim_people", "region_id"),
+    ("fact_order_sales", "fact_order_sales", "order_id", "orders_with_return_flag", "order_id"),
+    ("fact_order_sales", "fact_order_sales", "product_id", "dim_products", "product_id"),
+    ("fact_order_sales", "fact_order_sales", "region_id", "dim_people", "region_id"),
+]
+CHECK_FOREIGN_KEYS_SQL = _over_build(
+    "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS child_table, '{col}' AS child_column, CAST(c.{col} AS VARCHAR) AS key_value, "
+        f"count(*) AS row_count FROM {view} c WHERE c.{col} IS NOT NULL "
+        f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{col}) GROUP BY c.{col}"
+        for name, view, col, parent, pcol in _FK
+    )
+)
+
+RECONCILE_RETURN_FLAG_SQL = _over_build(
+    "SELECT o.order_id, r.return_id, r.returned, o.is_returned, "
+    "CASE WHEN r.returned = o.is_returned THEN 'YES' ELSE 'NO' END AS flag_match "
+    "FROM orders_with_return_flag o JOIN order_returns r ON r.order_id = o.order_id"
+)
+
+MIGRATION_SALES_TOTALS_SQL = _over_build(
+    "SELECT (SELECT count(*) FROM order_export) AS staged_rows, (SELECT sum(sales) FROM order_export) AS staged_sales, "
+    "(SELECT count(*) FROM order_lines) AS line_rows, (SELECT sum(sales) FROM order_lines) AS line_sales, "
+    "(SELECT count(*) FROM fact_order_sales) AS fact_rows, (SELECT sum(sales) FROM fact_order_sales) AS fact_sales"
+)
+
+ORDER_KEY_NULL_PARTS_SQL = _over_build(
+    "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS key_column, count(*) FILTER (WHERE {c} IS NULL) AS null_rows, "
+        f"sum(sales) FILTER (WHERE {c} IS NULL) AS null_sales FROM order_lines"
+        for c in ["order_date", "ship_date", "ship_mode", "customer_id", "product_id", "customer_details_id"]
+    )
+)
+
+ORDERS_SHARING_ORDER_KEY_SQL = _over_build(
+    "SELECT order_date, ship_date, ship_mode, customer_id, product_id, customer_details_id, "
+    "count(DISTINCT order_id) AS source_orders, min(order_id) AS min_order_id, max(order_id) AS max_order_id "
+    "FROM order_lines GROUP BY ALL HAVING count(DISTINCT order_id) >= 2"
+)
+
+CUSTOMERS_MISSING_LAST_NAME_SQL = _over_build(
+    "SELECT customer_id, first_name, gender, segment FROM dim_customers WHERE last_name IS NULL"
+)
