@@ -55,3 +55,11 @@ def read_monthly_totals(spark: SparkSession, output_path: str) -> DataFrame:
     written = spark.read.parquet(output_path)
     latest = written.agg(F.max("batch")).scalar()
     return written.where(F.col("batch") == latest).select(*TOTAL_COLUMNS)
+
+
+# The batch result the stream converges to, as plain SQL over the staged order lines.
+MONTHLY_TOTALS_SQL = """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, sum(sales) AS total_sales,
+       sum(profit) AS total_profit, count(*) AS line_count
+FROM (SELECT DISTINCT * FROM order_export) WHERE order_date IS NOT NULL GROUP BY 1
+"""
