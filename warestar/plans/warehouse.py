@@ -31,6 +31,7 @@ from warestar.functions.money import round_money, whole_percent
 from warestar.functions.text import split_name
 from warestar.operators.dedupe import max_by_struct
 from warestar.operators.sequence import sequence_key
+from warestar.operators.updates import patch_by_key
 from warestar.sources.tables import read_table, table_reader
 
 ORDER_KEY = ["order_date", "ship_date", "ship_mode", "customer_id", "product_id", "customer_details_id"]
@@ -135,20 +136,11 @@ def dim_customers(order_export: DataFrame, name_labels: DataFrame, customer_patc
     first, last = split_name(F.col("customer_name"))
     split = customers.select("customer_id", first.alias("first_name"), last.alias("last_name"), "segment")
     labels = name_labels.select("customer_id", F.col("gender_label").alias("gender"))
-    labelled = split.join(labels, "customer_id", "inner")
-    fixes = latest_patches(customer_patches).select(
-        "customer_id", F.lit(True).alias("_fixed"), F.col("first_name").alias("_fix_first"),
-        F.col("last_name").alias("_fix_last"),
-    )
-    patched = labelled.join(fixes, "customer_id", "left")
-    fixed = F.col("_fixed").isNotNull()
-    return patched.select(
-        "customer_id",
-        F.when(fixed, F.col("_fix_first")).otherwise(F.col("first_name")).alias("first_name"),
-        F.when(fixed, F.col("_fix_last")).otherwise(F.col("last_name")).alias("last_name"),
-        "gender",
-        "segment",
+    labelled = split.join(labels, "customer_id", "inner").select(
+        "customer_id", "first_name", "last_name", "gender", "segment"
     )
+    fixes = latest_patches(customer_patches)
+    return patch_by_key(labelled, "customer_id", fixes, ["first_name", "last_name"])
 
 
 def dim_customer_details(order_export: DataFrame, people: DataFrame) -> DataFrame:
