@@ -111,3 +111,34 @@ ORDERS_SHARING_ORDER_KEY_SQL = _over_build(
 CUSTOMERS_MISSING_LAST_NAME_SQL = _over_build(
     "SELECT customer_id, first_name, gender, segment FROM dim_customers WHERE last_name IS NULL"
 )
+
+_PUBLISHED_VIEWS = [
+    ("dim_people", "dim_people"),
+    ("dim_products", "dim_products"),
+    ("dim_customers", "dim_customers"),
+    ("dim_customer_details", "dim_customer_details"),
+    ("dim_orders", "orders_with_return_flag"),
+    ("fact_order_sales", "fact_order_sales"),
+]
+MIGRATE_WAREHOUSE_SQL = (
+    WAREHOUSE_BUILD_SQL
+    + ",\npk AS ("
+    + "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name FROM {view} GROUP BY {key} HAVING {key} IS NULL OR count(*) > 1"
+        for name, key, view in _PK
+        if name != "order_returns"
+    )
+    + "),\nfk AS ("
+    + "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name FROM {view} c WHERE c.{col} IS NOT NULL "
+        f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{col}) GROUP BY c.{col}"
+        for name, view, col, parent, pcol in _FK
+    )
+    + "),\nviolations AS (SELECT table_name, count(*) AS n FROM (SELECT * FROM pk UNION ALL SELECT * FROM fk) GROUP BY 1),\n"
+    + "counts AS ("
+    + "\nUNION ALL\n".join(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {view}" for name, view in _PUBLISHED_VIEWS)
+    + ")\n"
+    + "SELECT c.table_name, c.row_count, coalesce(v.n, 0) AS key_violations, "
+    + "(SELECT coalesce(sum(n), 0) = 0 FROM violations) AS published "
+    + "FROM counts c LEFT JOIN violations v ON v.table_name = c.table_name"
+)
