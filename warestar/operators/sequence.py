@@ -10,6 +10,10 @@ tasks rerun), each partition's row count is taken, and every row gets
 
 Only the per-partition counts (one row per partition) are combined on one task and
 broadcast, so the work stays parallel whatever the table size.
+
+Inputs of at most ``single_task_rows`` rows (counted first, on the cached input) are numbered
+by one sorted window instead: for a small dimension that is one short task rather than a
+sampling job, a checkpoint and a join. The bound is checked, never assumed.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from warestar.session import checkpoint_root
 
@@ -31,6 +36,9 @@ def _order(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in cols]
 
 
+SINGLE_TASK_ROWS = 1_000_000
+
+
 def sequence_key(
     df: DataFrame,
     order_by: Sequence[str | Column],
@@ -39,6 +47,7 @@ def sequence_key(
     step: int = 1,
     key_type: str = "int",
     partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add column ``key`` numbering the rows ``start, start+step, ...`` in ``order_by`` order.
 
@@ -49,8 +58,19 @@ def sequence_key(
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _order(order_by)
-    ordered = df.repartitionByRange(max(n, 1), *order).sortWithinPartitions(*order)
+    # The input is cached: it is counted, and range partitioning samples it in a separate
+    # job, neither of which should compute the upstream plan again.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if partitions is None and source.count() <= single_task_rows:
+        numbered = source.withColumn(
+            key, (F.lit(start) + (F.row_number().over(Window.orderBy(*order)) - 1) * F.lit(step)).cast(key_type)
+        )
+        fixed = numbered.checkpoint(eager=True)
+        source.unpersist()
+        return fixed
+    ordered = source.repartitionByRange(max(n, 1), *order).sortWithinPartitions(*order)
     fixed = ordered.checkpoint(eager=True)
+    source.unpersist()
 
     positioned = fixed.withColumn("_ws_mid", F.monotonically_increasing_id())
     positioned = positioned.withColumn("_ws_part", F.shiftright("_ws_mid", _POSITION_BITS))

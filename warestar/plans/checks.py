@@ -49,6 +49,15 @@ def warehouse_tables(wh: Warehouse) -> dict[str, DataFrame]:
     }
 
 
+def fixed_tables(wh: Warehouse) -> dict[str, DataFrame]:
+    """The built tables, each checkpointed once.
+
+    The key checks read most tables several times (as child and as parent); fixing each
+    table once keeps those reads from rebuilding it.
+    """
+    return {name: df.checkpoint(eager=True) for name, df in warehouse_tables(wh).items()}
+
+
 def primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     checks = [check_primary_key(tables[t], t, k) for t, k in PRIMARY_KEYS.items() if t in tables]
     return reduce(DataFrame.unionByName, checks)
@@ -64,17 +73,17 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null or repeated primary keys in the seven built tables."""
-    return primary_key_violations(warehouse_tables(build(spark, data_dir, with_customers=True)))
+    return primary_key_violations(fixed_tables(build(spark, data_dir, with_customers=True, shared=True)))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphan values of the nine declared foreign keys."""
-    return foreign_key_violations(warehouse_tables(build(spark, data_dir, with_customers=True)))
+    return foreign_key_violations(fixed_tables(build(spark, data_dir, with_customers=True, shared=True)))
 
 
 def reconcile_return_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's folded flag against the return rows it came from, 'YES' when equal."""
-    wh = build(spark, data_dir)
+    wh = build(spark, data_dir, shared=True)
     orders = wh.orders_with_return_flag().select("order_id", "is_returned")
     returns = wh.order_returns()
     pairs = reconcile_columns(orders, returns, "order_id", "returned", "is_returned", "flag_match")
@@ -83,7 +92,7 @@ def reconcile_return_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def migration_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and total sales of the staged lines, the order-line view and the fact, in one row."""
-    wh = build(spark, data_dir)
+    wh = build(spark, data_dir, shared=True)
     staged = read_table(spark, data_dir, "order_export").select(F.lit("staged").alias("src"), "sales")
     lines = wh.order_lines.select(F.lit("line").alias("src"), "sales")
     fact = wh.fact_order_sales().select(F.lit("fact").alias("src"), "sales")

@@ -348,10 +348,30 @@ def build_from_frames(
     )
 
 
-def build(spark: SparkSession, data_dir: str, null_safe: bool = False, with_customers: bool = False) -> Warehouse:
-    """Build the warehouse tables (lazily) from the staged tables in ``data_dir``."""
+def materialise(wh: Warehouse) -> Warehouse:
+    """Checkpoint the shared order lines once, for jobs that derive several tables from them.
+
+    The order lines feed the order dimension, the return table and the fact; a checkpoint
+    keeps the three from recomputing the four lookups and cuts the lineage.
+    """
+    wh.order_lines_wide = wh.order_lines_wide.checkpoint(eager=True)
+    wh.keyed = keyed_lines(wh.order_lines_wide, wh.null_safe)
+    return wh
+
+
+def build(
+    spark: SparkSession,
+    data_dir: str,
+    null_safe: bool = False,
+    with_customers: bool = False,
+    shared: bool = False,
+) -> Warehouse:
+    """Build the warehouse tables (lazily) from the staged tables in ``data_dir``.
+
+    ``shared=True`` checkpoints the order lines for jobs that use several derived tables.
+    """
     read = table_reader(spark, data_dir)
-    return build_from_frames(
+    wh = build_from_frames(
         read("order_export"),
         read("return_export"),
         read("region_managers"),
@@ -359,6 +379,7 @@ def build(spark: SparkSession, data_dir: str, null_safe: bool = False, with_cust
         read("customer_patches") if with_customers else None,
         null_safe=null_safe,
     )
+    return materialise(wh) if shared else wh
 
 
 # ----------------------------------------------------------------------------- queries

@@ -100,13 +100,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A Parquet file with a single row group is read by one task, which would run every
+    map-side step (lookups, projections, partial aggregates) on one core. Such scans are
+    redistributed round-robin over the default parallelism; a large table already arrives in
+    many splits and is returned unchanged. Column pruning and filters still reach the scan.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one staged table; tables with a declared schema are read with it."""
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    return spread_small_scan(reader.parquet(table_path(data_dir, name)))
 
 
 def table_reader(spark: SparkSession, data_dir: str):
