@@ -39,3 +39,25 @@ def test_region_totals_add_up(spark, small_dir):
     total = r.sales_summary(spark, small_dir).first()["total_sales"]
     by_group = r.sales_summary_by_region_year(spark, small_dir).groupBy().sum("total_sales").first()[0]
     assert total == by_group
+
+
+def test_generic_forms_agree_with_specific_reports(spark, small_dir):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from conftest import norm_rows
+
+    lines = r.order_line_facts(spark, small_dir)
+    overall = r.summarize(lines).first()
+    assert overall.total_sales == r.sales_summary(spark, small_dir).first().total_sales
+    by_region = r.summarize(lines, ["region"]).select("region", "total_sales", "order_count", "return_rate")
+    specific = r.region_performance(spark, small_dir).select("region", "total_sales", "order_count", "return_rate")
+    assert Counter(norm_rows(by_region.collect())) == Counter(norm_rows(specific.collect()))
+    west = r.summarize(lines, where=F.col("region") == "West").first()
+    assert west.line_count == lines.where("region = 'West'").count()
+    top = r.sales_performance(lines, ["product_id"], top_n=10).where("product_id is not null").select("product_id").collect()
+    assert len(top) <= 10
+    monthly = r.sales_trend(lines, "month").select("period_start", "total_sales", "prev_sales").collect()
+    want = r.sales_trend_monthly(spark, small_dir).select("month_start", "total_sales", "prev_sales").collect()
+    assert Counter(norm_rows(monthly)) == Counter(norm_rows(want))

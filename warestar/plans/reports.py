@@ -321,3 +321,66 @@ def new_customers_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     running = Window.orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
     return monthly.select("month_start", "new_customers", F.sum("new_customers").over(running).alias("total_customers"))
+
+
+# ----------------------------------------------------------------------------- generic forms
+
+
+def order_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines (each row ID once) with the return flag, ready for the generic reports."""
+    read = table_reader(spark, data_dir)
+    return with_return_flag(unique_lines(read("order_export"), [f for f in read("order_export").columns]), read("return_export"))
+
+
+def summarize(lines: DataFrame, by: list[str] | None = None, where: Column | None = None) -> DataFrame:
+    """Sales, profit, quantity, lines, orders, margin and return rate, optionally per ``by``
+    columns and under a filter (for example ``F.col("region") == "West"``).
+
+    ``lines`` are order lines with each row ID once and an ``is_returned`` flag, as given by
+    :func:`order_line_facts`.
+    """
+    rows = lines.where(where) if where is not None else lines
+    grouped = rows.groupBy(*(by or []))
+    agg = grouped.agg(
+        *_money_sums(),
+        F.sum("quantity").alias("total_quantity"),
+        F.count(F.lit(1)).alias("line_count"),
+        F.countDistinct("order_id").alias("order_count"),
+        _return_rate(),
+    )
+    return agg.select(*(by or []), "total_sales", "total_profit", "total_quantity", "line_count", "order_count", _margin(), "return_rate")
+
+
+def sales_performance(lines: DataFrame, by: list[str], top_n: int | None = None) -> DataFrame:
+    """The summary per ``by`` group, best-selling first; ``top_n`` keeps the first n groups."""
+    summary = summarize(lines, by)
+    order = [F.col("total_sales").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in by]]
+    ranked = summary.orderBy(*order)
+    if top_n is not None:
+        ranked = ranked.limit(top_n)
+    return ranked.withColumn("sales_rank", F.row_number().over(Window.orderBy(*order)))
+
+
+def sales_trend(lines: DataFrame, grain: str = "month", by: list[str] | None = None) -> DataFrame:
+    """Sales and profit per period (``month`` or ``year``) with the change from the previous
+    calendar period of the same group."""
+    if grain not in ("month", "year"):
+        raise ValueError("grain must be 'month' or 'year'")
+    period = F.trunc("order_date", grain).alias("period_start")
+    keys = by or []
+    per = lines.where(F.col("order_date").isNotNull()).groupBy(*keys, period).agg(*_money_sums())
+    step = 1 if grain == "month" else 12
+    prev = per.select(
+        *[F.col(c).alias(f"_p_{c}") for c in keys],
+        F.add_months("period_start", step).alias("_p_period"),
+        F.col("total_sales").alias("prev_sales"),
+    )
+    cond = F.col("period_start") == F.col("_p_period")
+    for c in keys:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_p_{c}"))
+    joined = per.join(prev, cond, "left")
+    return joined.select(
+        *keys, "period_start", "total_sales", "total_profit", "prev_sales",
+        (F.col("total_sales") - F.col("prev_sales")).alias("sales_change"),
+        _growth_pct(F.col("total_sales"), F.col("prev_sales")).alias("growth_pct"),
+    )
