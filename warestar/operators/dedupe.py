@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 def unique_lines(order_export: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Order lines with each ``row_id`` counted once, projected to ``row_id`` + ``cols``.
 
-    Lines repeated under one row ID are exact copies, so keeping any one of them is exact.
-    Projecting first keeps the de-duplication shuffle to the columns a report needs, and the
-    partial aggregate collapses copies before they are shuffled.
+    Lines repeated under one row ID are exact copies, so distinct projected rows are exactly
+    one row per row ID. Projecting first keeps the de-duplication shuffle to the columns a
+    report needs; a distinct is a hash aggregate whose map-side half collapses copies before
+    they are shuffled (a keep-first on the row ID would plan a sort-based aggregate instead).
     """
     wanted = ["row_id"] + [c for c in cols if c != "row_id"]
-    return order_export.select(*wanted).dropDuplicates(["row_id"])
+    return order_export.select(*wanted).distinct()
 
 
 def latest_per_key(

@@ -80,7 +80,8 @@ def audit_access(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def authorized_changes(requests: DataFrame, privileges: DataFrame) -> DataFrame:
     """Allowed UPDATE requests resolved to the latest change per (table, record, column)."""
-    once = requests.dropDuplicates(["request_id"])
+    # Log rows repeated under one request ID are identical copies.
+    once = requests.distinct()
     updates = once.where(F.upper("privilege") == "UPDATE")
     allowed = judge_requests(updates, privileges).where(F.col("allowed"))
     latest = max_by_struct(["requested_at", "request_id"], ["new_value", "request_id", "requested_at"])

@@ -134,9 +134,10 @@ def ship_date_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "order_export").where(
         F.col("ship_date").isNull() | (F.col("ship_date") < F.col("order_date"))
     )
+    # Rows repeated under one row ID are identical, so distinct rows are one per row ID.
     return lines.select(
         "row_id", "order_id", "order_date", "ship_date", F.datediff("ship_date", "order_date").alias("days")
-    ).dropDuplicates(["row_id"])
+    ).distinct()
 
 
 def conform_order_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def sample_lines(order_export: DataFrame, fraction: float, seed: int) -> DataFra
     sampled lines are de-duplicated.
     """
     picked = order_export.where(hash_uniform("row_id", seed) < F.lit(fraction))
-    return picked.select("row_id", "region", "order_id", "sales").dropDuplicates(["row_id"])
+    return picked.select("row_id", "region", "order_id", "sales").distinct()
 
 
 def stratified_line_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
