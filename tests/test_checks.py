@@ -13,6 +13,7 @@ CASES = [
     (c.order_key_null_parts, q.ORDER_KEY_NULL_PARTS_SQL),
     (c.orders_sharing_order_key, q.ORDERS_SHARING_ORDER_KEY_SQL),
     (c.customers_missing_last_name, q.CUSTOMERS_MISSING_LAST_NAME_SQL),
+    (c.star_sales_by_category_region, q.STAR_SALES_BY_CATEGORY_REGION_SQL),
 ]
 
 

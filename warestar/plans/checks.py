@@ -143,3 +143,26 @@ def customers_missing_last_name(spark: SparkSession, data_dir: str) -> DataFrame
     """Customer-dimension rows still without a last name after splitting and fixes."""
     customers = build(spark, data_dir, with_customers=True).dim_customers()
     return customers.where(F.col("last_name").isNull()).select("customer_id", "first_name", "gender", "segment")
+
+
+def star_sales_by_category_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, profit and fact rows per product category and region, read from the built star.
+
+    The fact is joined to the product dimension on its product ID and to the region
+    dimension on its region ID (left joins, so fact rows without a product or region keep a
+    null group). Compared with the same figures on the staged lines, this shows what the
+    migration's merges and doublings do to the dashboard's totals.
+    """
+    wh = build(spark, data_dir, shared=True)
+    fact = wh.fact_order_sales()
+    products = wh.dim_products.select(F.col("product_id").alias("_pid"), "category")
+    regions = wh.dim_people.select(F.col("region_id").alias("_rid"), "region")
+    joined = (
+        fact.join(products, F.col("product_id") == F.col("_pid"), "left")
+        .join(regions, F.col("region_id") == F.col("_rid"), "left")
+    )
+    return joined.groupBy("category", "region").agg(
+        F.sum("sales").alias("total_sales"),
+        F.sum("profit").alias("total_profit"),
+        F.count(F.lit(1)).alias("fact_rows"),
+    )

@@ -142,3 +142,9 @@ MIGRATE_WAREHOUSE_SQL = (
     + "(SELECT coalesce(sum(n), 0) = 0 FROM violations) AS published "
     + "FROM counts c LEFT JOIN violations v ON v.table_name = c.table_name"
 )
+
+STAR_SALES_BY_CATEGORY_REGION_SQL = _over_build(
+    "SELECT p.category, pe.region, sum(f.sales) AS total_sales, sum(f.profit) AS total_profit, count(*) AS fact_rows "
+    "FROM fact_order_sales f LEFT JOIN dim_products p ON p.product_id = f.product_id "
+    "LEFT JOIN dim_people pe ON pe.region_id = f.region_id GROUP BY 1, 2"
+)
