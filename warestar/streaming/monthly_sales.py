@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 TOTAL_COLUMNS = ["month_start", "total_sales", "total_profit", "line_count"]
@@ -24,19 +27,27 @@ def monthly_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+COMMIT_LOG = "_commits"
+COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+
+
 def start_monthly_totals(
     lines: DataFrame, output_path: str, checkpoint_path: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Write the full monthly table after every micro-batch, each batch into its own folder.
+    """Write the full monthly table after every micro-batch into a fresh attempt folder.
 
-    The table has one row per month, so rewriting it is cheap. Batch folders are named by
-    batch ID; a batch replayed after a restart writes the same rows again, and readers take
-    the highest batch that finished writing.
+    The table has one row per month, so rewriting it is cheap. After the folder is written,
+    (batch_id, attempt) is appended to a commit log; readers take the committed attempt of the
+    highest batch. A batch replayed after a restart writes a new attempt and commits it, and
+    nothing already written is changed or removed.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("month_start").isNotNull()).coalesce(1).write.mode("overwrite").parquet(
-            f"{output_path}/batch={batch_id:012d}"
+        attempt = uuid.uuid4().hex
+        batch.where(F.col("month_start").isNotNull()).coalesce(1).write.parquet(f"{output_path}/attempt={attempt}")
+        spark = batch.sparkSession
+        spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{output_path}/{COMMIT_LOG}"
         )
 
     writer = (
@@ -51,10 +62,12 @@ def start_monthly_totals(
 
 
 def read_monthly_totals(spark: SparkSession, output_path: str) -> DataFrame:
-    """The totals written by the latest finished micro-batch."""
+    """The totals of the latest committed micro-batch."""
+    commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{output_path}/{COMMIT_LOG}")
+    latest = commits.orderBy(F.col("batch_id").desc(), F.col("attempt").desc()).limit(1).select("attempt")
+    # Folders starting with an underscore (the commit log) are not read as data.
     written = spark.read.parquet(output_path)
-    latest = written.agg(F.max("batch")).scalar()
-    return written.where(F.col("batch") == latest).select(*TOTAL_COLUMNS)
+    return written.join(latest, "attempt", "left_semi").select(*TOTAL_COLUMNS)
 
 
 # The batch result the stream converges to, as plain SQL over the staged order lines.
