@@ -155,11 +155,12 @@ def manager_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     managers = read("region_managers").select("regional_manager", "region").distinct()
     joined = managers.join(per_region, "region", "left")
     zero = F.lit(0).cast("decimal(29,4)")
+    unmatched = F.col("line_count").isNull()
     return joined.select(
         "regional_manager",
         "region",
-        F.coalesce("total_sales", zero).alias("total_sales"),
-        F.coalesce("total_profit", zero).alias("total_profit"),
+        F.when(unmatched, zero).otherwise(F.col("total_sales")).alias("total_sales"),
+        F.when(unmatched, zero).otherwise(F.col("total_profit")).alias("total_profit"),
         F.coalesce("line_count", F.lit(0).cast("bigint")).alias("line_count"),
     )
 
@@ -210,7 +211,9 @@ def return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_count",
         "returned_lines",
         (F.col("returned_lines").cast("double") / F.col("line_count").cast("double")).alias("return_rate"),
-        F.coalesce("_returned_sales", F.lit(0).cast("decimal(29,4)")).alias("returned_sales"),
+        F.when(F.col("returned_lines") == 0, F.lit(0).cast("decimal(29,4)"))
+        .otherwise(F.col("_returned_sales"))
+        .alias("returned_sales"),
     )
 
 

@@ -66,8 +66,8 @@ FROM r
 
 MANAGER_PERFORMANCE_SQL = LINES + """
 r AS (SELECT region, sum(sales) AS s, sum(profit) AS p, count(*) AS n FROM lines GROUP BY region)
-SELECT m.regional_manager, m.region, coalesce(r.s, 0) AS total_sales, coalesce(r.p, 0) AS total_profit,
-       coalesce(r.n, 0) AS line_count
+SELECT m.regional_manager, m.region, CASE WHEN r.n IS NULL THEN 0 ELSE r.s END AS total_sales,
+       CASE WHEN r.n IS NULL THEN 0 ELSE r.p END AS total_profit, coalesce(r.n, 0) AS line_count
 FROM (SELECT DISTINCT regional_manager, region FROM region_managers) m LEFT JOIN r ON r.region = m.region
 """
 
@@ -92,7 +92,8 @@ FROM lines GROUP BY 1
 RETURN_RATE_BY_CATEGORY_SQL = LINES + RETURNED + FLAGGED + """
 SELECT category, count(*) AS line_count, count(*) FILTER (WHERE is_returned) AS returned_lines,
        CAST(count(*) FILTER (WHERE is_returned) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS return_rate,
-       coalesce(sum(sales) FILTER (WHERE is_returned), 0) AS returned_sales
+       CASE WHEN count(*) FILTER (WHERE is_returned) = 0 THEN 0 ELSE sum(sales) FILTER (WHERE is_returned) END
+           AS returned_sales
 FROM flagged GROUP BY 1
 """
 
