@@ -36,7 +36,7 @@ def _order(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in cols]
 
 
-SINGLE_TASK_ROWS = 1_000_000
+SINGLE_TASK_ROWS = 50_000
 
 
 def sequence_key(
