@@ -14,6 +14,7 @@ CASES = [
     (c.orders_sharing_order_key, q.ORDERS_SHARING_ORDER_KEY_SQL),
     (c.customers_missing_last_name, q.CUSTOMERS_MISSING_LAST_NAME_SQL),
     (c.star_sales_by_category_region, q.STAR_SALES_BY_CATEGORY_REGION_SQL),
+    (c.migration_sales_by_region, q.MIGRATION_SALES_BY_REGION_SQL),
 ]
 
 

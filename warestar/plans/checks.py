@@ -166,3 +166,31 @@ def star_sales_by_category_region(spark: SparkSession, data_dir: str) -> DataFra
         F.sum("profit").alias("total_profit"),
         F.count(F.lit(1)).alias("fact_rows"),
     )
+
+
+def migration_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged and fact rows and sales per people-sheet region, with the difference.
+
+    Staged lines take the region whose name equals theirs exactly (null when none); fact rows
+    take the region of their region ID. The difference per region shows where the build's
+    merges (identical lines, null order-key parts) and doublings (shared addresses, a region
+    with two managers) land.
+    """
+    wh = build(spark, data_dir, shared=True)
+    people = wh.dim_people
+    names = people.select("region").distinct().select(F.col("region").alias("_name"))
+    staged = read_table(spark, data_dir, "order_export").select("region", "sales")
+    staged = staged.join(names, F.col("region") == F.col("_name"), "left").select(
+        F.col("_name").alias("region"), F.lit("staged").alias("src"), "sales"
+    )
+    fact = wh.fact_order_sales().join(people.select("region_id", "region"), "region_id", "left").select(
+        "region", F.lit("fact").alias("src"), "sales"
+    )
+    stacked = staged.unionByName(fact)
+    per_region = stacked.groupBy("region").agg(
+        F.count(F.when(F.col("src") == "staged", F.lit(1))).alias("staged_rows"),
+        F.sum(F.when(F.col("src") == "staged", F.col("sales"))).alias("staged_sales"),
+        F.count(F.when(F.col("src") == "fact", F.lit(1))).alias("fact_rows"),
+        F.sum(F.when(F.col("src") == "fact", F.col("sales"))).alias("fact_sales"),
+    )
+    return per_region.withColumn("sales_difference", F.col("fact_sales") - F.col("staged_sales"))

@@ -148,3 +148,14 @@ STAR_SALES_BY_CATEGORY_REGION_SQL = _over_build(
     "FROM fact_order_sales f LEFT JOIN dim_products p ON p.product_id = f.product_id "
     "LEFT JOIN dim_people pe ON pe.region_id = f.region_id GROUP BY 1, 2"
 )
+
+MIGRATION_SALES_BY_REGION_SQL = _over_build(
+    "SELECT region, count(*) FILTER (WHERE src = 'staged') AS staged_rows, "
+    "sum(sales) FILTER (WHERE src = 'staged') AS staged_sales, count(*) FILTER (WHERE src = 'fact') AS fact_rows, "
+    "sum(sales) FILTER (WHERE src = 'fact') AS fact_sales, "
+    "sum(sales) FILTER (WHERE src = 'fact') - sum(sales) FILTER (WHERE src = 'staged') AS sales_difference "
+    "FROM (SELECT n.region, 'staged' AS src, o.sales FROM order_export o "
+    "      LEFT JOIN (SELECT DISTINCT region FROM dim_people) n ON n.region = o.region "
+    "      UNION ALL SELECT p.region, 'fact', f.sales FROM fact_order_sales f "
+    "      LEFT JOIN dim_people p ON p.region_id = f.region_id) GROUP BY region"
+)
