@@ -103,11 +103,33 @@ def rank_product_tuples(tuples: DataFrame) -> DataFrame:
     return ranked.withColumn("repaired_id", repaired_product_id(F.col("product_id"), F.col("id_rank")))
 
 
+def _first_tuple(tuples: DataFrame, key: str, order: list[str], flag: str) -> DataFrame:
+    """Mark the tuple that sorts first (nulls first) among the tuples sharing ``key``.
+
+    The first tuple is found with a min over a struct, a partial aggregate, so a key shared by
+    a huge number of tuples still collapses map-side instead of landing in one window task.
+    """
+    first = tuples.groupBy(F.col(key).alias("_fk")).agg(F.min(F.struct(*order)).alias("_first"))
+    joined = tuples.join(first, F.col(key) == F.col("_fk"), "inner")
+    same = F.lit(True)
+    for c in order:
+        same = same & F.col(c).eqNullSafe(F.col(f"_first.{c}"))
+    return joined.withColumn(flag, same).drop("_fk", "_first")
+
+
 def dim_products(order_export: DataFrame) -> DataFrame:
-    """One row per product name; repeated IDs repaired before the name filter (both ranks first)."""
-    ranked = rank_product_tuples(product_tuples(order_export))
-    return ranked.where(F.col("name_rank") == 1).select(
-        F.col("repaired_id").alias("product_id"), "category", "subcategory", "product_name"
+    """One row per product name; repeated IDs repaired before the name filter.
+
+    Only two facts per tuple matter here: whether it is the first tuple of its product ID
+    (ordered by name, category, subcategory) and whether it is the first of its product name
+    (ordered by ID, category, subcategory); both are taken on all tuples before filtering.
+    """
+    tuples = product_tuples(order_export)
+    marked = _first_tuple(tuples, "product_id", ["product_name", "category", "subcategory"], "_first_of_id")
+    marked = _first_tuple(marked, "product_name", ["product_id", "category", "subcategory"], "_first_of_name")
+    id_rank = F.when(F.col("_first_of_id"), F.lit(1)).otherwise(F.lit(2))
+    return marked.where(F.col("_first_of_name")).select(
+        repaired_product_id(F.col("product_id"), id_rank).alias("product_id"), "category", "subcategory", "product_name"
     )
 
 
