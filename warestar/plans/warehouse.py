@@ -103,7 +103,7 @@ def rank_product_tuples(tuples: DataFrame) -> DataFrame:
     return ranked.withColumn("repaired_id", repaired_product_id(F.col("product_id"), F.col("id_rank")))
 
 
-def _first_tuple(tuples: DataFrame, key: str, order: list[str], flag: str) -> DataFrame:
+def mark_first_tuple(tuples: DataFrame, key: str, order: list[str], flag: str) -> DataFrame:
     """Mark the tuple that sorts first (nulls first) among the tuples sharing ``key``.
 
     The first tuple is found with a min over a struct, a partial aggregate, so a key shared by
@@ -125,8 +125,8 @@ def dim_products(order_export: DataFrame) -> DataFrame:
     (ordered by ID, category, subcategory); both are taken on all tuples before filtering.
     """
     tuples = product_tuples(order_export)
-    marked = _first_tuple(tuples, "product_id", ["product_name", "category", "subcategory"], "_first_of_id")
-    marked = _first_tuple(marked, "product_name", ["product_id", "category", "subcategory"], "_first_of_name")
+    marked = mark_first_tuple(tuples, "product_id", ["product_name", "category", "subcategory"], "_first_of_id")
+    marked = mark_first_tuple(marked, "product_name", ["product_id", "category", "subcategory"], "_first_of_name")
     id_rank = F.when(F.col("_first_of_id"), F.lit(1)).otherwise(F.lit(2))
     return marked.where(F.col("_first_of_name")).select(
         repaired_product_id(F.col("product_id"), id_rank).alias("product_id"), "category", "subcategory", "product_name"
