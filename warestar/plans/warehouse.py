@@ -117,6 +117,16 @@ def mark_first_tuple(tuples: DataFrame, key: str, order: list[str], flag: str) -
     return joined.withColumn(flag, same).drop("_fk", "_first")
 
 
+def first_per_name(tuples: DataFrame) -> DataFrame:
+    """The first tuple of each product name (by ID, category, subcategory, nulls first).
+
+    ``row_number() == 1`` is planned as a group limit applied on each map task before the
+    shuffle, so a name shared by a huge number of tuples sends one row per task, not all.
+    """
+    by_name = Window.partitionBy("product_name").orderBy(*_asc("product_id", "category", "subcategory"))
+    return tuples.withColumn("_rn", F.row_number().over(by_name)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def dim_products(order_export: DataFrame) -> DataFrame:
     """One row per product name; repeated IDs repaired before the name filter.
 
@@ -125,10 +135,17 @@ def dim_products(order_export: DataFrame) -> DataFrame:
     (ordered by ID, category, subcategory); both are taken on all tuples before filtering.
     """
     tuples = product_tuples(order_export)
-    marked = mark_first_tuple(tuples, "product_id", ["product_name", "category", "subcategory"], "_first_of_id")
-    marked = mark_first_tuple(marked, "product_name", ["product_id", "category", "subcategory"], "_first_of_name")
-    id_rank = F.when(F.col("_first_of_id"), F.lit(1)).otherwise(F.lit(2))
-    return marked.where(F.col("_first_of_name")).select(
+    first_of_id = tuples.groupBy(F.col("product_id").alias("_fk")).agg(
+        F.min(F.struct("product_name", "category", "subcategory")).alias("_first")
+    )
+    kept = first_per_name(tuples).join(first_of_id, F.col("product_id") == F.col("_fk"), "inner")
+    is_first = (
+        F.col("product_name").eqNullSafe(F.col("_first.product_name"))
+        & F.col("category").eqNullSafe(F.col("_first.category"))
+        & F.col("subcategory").eqNullSafe(F.col("_first.subcategory"))
+    )
+    id_rank = F.when(is_first, F.lit(1)).otherwise(F.lit(2))
+    return kept.select(
         repaired_product_id(F.col("product_id"), id_rank).alias("product_id"), "category", "subcategory", "product_name"
     )
 
