@@ -36,26 +36,35 @@ FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
 ]
 
 
-def warehouse_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    """The tables of a build under their warehouse names."""
-    return {
-        "dim_people": wh.dim_people,
-        "dim_products": wh.dim_products,
-        "dim_customers": wh.dim_customers(),
-        "dim_customer_details": wh.dim_customer_details,
-        "dim_orders": wh.orders_with_return_flag(),
-        "order_returns": wh.order_returns(),
-        "fact_order_sales": wh.fact_order_sales(),
+def warehouse_tables(wh: Warehouse, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """The tables of a build under their warehouse names (all seven, or just ``names``).
+
+    Tables are built on demand: numbering the order returns or the fact runs jobs, so a
+    check that does not read a table does not pay for it.
+    """
+    makers = {
+        "dim_people": lambda: wh.dim_people,
+        "dim_products": lambda: wh.dim_products,
+        "dim_customers": wh.dim_customers,
+        "dim_customer_details": lambda: wh.dim_customer_details,
+        "dim_orders": wh.orders_with_return_flag,
+        "order_returns": wh.order_returns,
+        "fact_order_sales": wh.fact_order_sales,
     }
+    return {name: makers[name]() for name in (names or list(makers))}
 
 
-def fixed_tables(wh: Warehouse) -> dict[str, DataFrame]:
+def fixed_tables(wh: Warehouse, names: list[str] | None = None) -> dict[str, DataFrame]:
     """The built tables, each checkpointed once.
 
     The key checks read most tables several times (as child and as parent); fixing each
     table once keeps those reads from rebuilding it.
     """
-    return {name: df.checkpoint(eager=True) for name, df in warehouse_tables(wh).items()}
+    return {name: df.checkpoint(eager=True) for name, df in warehouse_tables(wh, names).items()}
+
+
+# Tables the foreign-key check reads: every published table (the return table has no references).
+FOREIGN_KEY_TABLES = sorted({t for ref in FOREIGN_KEYS for t in (ref[0], ref[2])})
 
 
 def primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
@@ -78,7 +87,8 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphan values of the nine declared foreign keys."""
-    return foreign_key_violations(fixed_tables(build(spark, data_dir, with_customers=True, shared=True)))
+    wh = build(spark, data_dir, with_customers=True, shared=True)
+    return foreign_key_violations(fixed_tables(wh, FOREIGN_KEY_TABLES))
 
 
 def reconcile_return_flag(spark: SparkSession, data_dir: str) -> DataFrame:
