@@ -13,7 +13,9 @@ broadcast, so the work stays parallel whatever the table size.
 
 Inputs of at most ``single_task_rows`` rows (counted first, on the cached input) are numbered
 by one sorted window instead: for a small dimension that is one short task rather than a
-sampling job, a checkpoint and a join. The bound is checked, never assumed.
+sampling job, a checkpoint and a join. The bound is checked, never assumed. Larger inputs get
+at least one range partition per ``ROWS_PER_RANGE_PARTITION`` rows, so each sorted partition
+stays a modest task however large the table grows.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ def _order(cols: Sequence[str | Column]) -> list[Column]:
 
 
 SINGLE_TASK_ROWS = 50_000
+ROWS_PER_RANGE_PARTITION = 2_000_000
 
 
 def sequence_key(
@@ -61,7 +64,11 @@ def sequence_key(
     # The input is cached: it is counted, and range partitioning samples it in a separate
     # job, neither of which should compute the upstream plan again.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if partitions is None and source.count() <= single_task_rows:
+    rows = source.count()
+    if partitions is None:
+        # Enough range partitions that each sorted, checkpointed partition stays modest.
+        n = max(n, -(-rows // ROWS_PER_RANGE_PARTITION))
+    if partitions is None and rows <= single_task_rows:
         numbered = source.withColumn(
             key, (F.lit(start) + (F.row_number().over(Window.orderBy(*order)) - 1) * F.lit(step)).cast(key_type)
         )
