@@ -48,3 +48,17 @@ def test_finance_user_cannot_rename_products(spark):
     rights = a.resolve_privileges(members, grants, catalog)
     verdicts = {r.request_id: r.allowed for r in a.judge_requests(requests, rights).collect()}
     assert verdicts == {1: False, 2: True}
+
+
+def test_renames_publish_a_new_product_version(spark, small_dir):
+    from warestar.operators.publish import read_published
+    from warestar.plans.migrate import publish_warehouse_version
+    from warestar.session import scratch_path
+
+    root = scratch_path(spark, "test-renames")
+    publish_warehouse_version(spark, small_dir, root)
+    fact_before = read_published(spark, root, "fact_order_sales").count()
+    updated = a.apply_authorized_changes(spark, small_dir, root)
+    assert read_published(spark, root, "dim_products").count() == updated.count()
+    assert read_published(spark, root, "fact_order_sales").count() == fact_before
+    assert sorted(read_published(spark, root, "dim_products").collect()) == sorted(updated.collect())

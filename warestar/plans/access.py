@@ -7,11 +7,14 @@ covers every table the catalog lists in that schema.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from warestar.operators.dedupe import max_by_struct
+from warestar.operators.publish import mark_complete, new_version_id, published_paths, published_tables, version_path
 from warestar.plans.warehouse import dim_products
+from warestar.session import scratch_path
 from warestar.sources.tables import read_table, table_reader
 
 
@@ -114,11 +117,37 @@ def apply_product_renames(products: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def apply_authorized_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product dimension after the allowed product renames of the request log."""
+def publish_products(spark: SparkSession, products: DataFrame, root: str) -> str:
+    """Write an updated product dimension as a new version under ``root``.
+
+    The new version reuses the folders of every other table of the newest published version
+    (if any), so only the product dimension is rewritten. Returns the version name.
+    """
+    try:
+        current = {r["table_name"] for r in published_tables(spark, root).select("table_name").distinct().collect()}
+    except AnalysisException:
+        current = set()
+    paths: dict[str, list[str]] = {t: published_paths(spark, root, t) for t in current if t != "dim_products"}
+    version = new_version_id()
+    target = f"{version_path(root, version)}/dim_products"
+    products.write.parquet(target)
+    paths["dim_products"] = [target]
+    mark_complete(spark, root, version, paths)
+    return version
+
+
+def apply_authorized_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The product dimension after the allowed product renames of the request log.
+
+    The updated dimension is written as a new version under ``root`` (a fresh folder under
+    the checkpoint folder when not given) and read back from there.
+    """
     read = table_reader(spark, data_dir)
     changes = authorized_changes(read("change_requests"), _privileges(spark, data_dir))
-    return apply_product_renames(dim_products(read("order_export")), changes)
+    updated = apply_product_renames(dim_products(read("order_export")), changes)
+    root = root or scratch_path(spark, "warehouse")
+    version = publish_products(spark, updated, root)
+    return spark.read.parquet(f"{version_path(root, version)}/dim_products")
 
 
 def denied_requests_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
