@@ -167,3 +167,17 @@ def test_quoting_rules():
     assert split_csv('a,12" wide,"say ""hi"""') == ["a", '12" wide', 'say "hi"']
     assert split_csv('a,"open') is None
     assert split_csv(",,") == [None, None, None]
+
+
+def test_staging_writes_typed_table_and_quarantine(spark, small_dir):
+    from warestar.session import scratch_path
+    from warestar.sources.export_csv import classify_lines
+    from warestar.sources.tables import read_table
+
+    classified = classify_lines(read_table(spark, small_dir, "export_lines"))
+    folder = e.stage_kind(classified, "orders", scratch_path(spark, "test-staging"))
+    typed = spark.read.parquet(f"{folder}/typed")
+    quarantine = spark.read.parquet(f"{folder}/quarantine")
+    assert Counter(norm_rows(typed.collect())) == Counter(norm_rows(e.parsed_orders(spark, small_dir).collect()))
+    want = e.csv_reject_report(spark, small_dir).where("file_name rlike 'orders_[0-9]{4}_[0-9]{2}[.]csv$'")
+    assert Counter(norm_rows(quarantine.collect())) == Counter(norm_rows(want.collect()))
