@@ -166,3 +166,13 @@ def test_identity_groups_follow_long_chains(spark):
     labels_by_id = {r.node: r.label for r in left.collect()}
     assert labels_by_id == {**{f"id{i}": "id0" for i in range(6)}, "zz": "zz"}
     assert {r.label for r in right.collect()} == {"id0"}
+
+
+def test_components_fold_long_chains_in_few_rounds(spark):
+    from warestar.operators.components import component_rounds
+
+    # A chain of 1,000 links in shuffled order, a loop on one node and a null end.
+    links = [((i * 377) % 1000, (i * 377) % 1000 + 1) for i in range(1000)] + [(5000, 5000), (7000, None)]
+    found, rounds = component_rounds(spark.createDataFrame(links, "src long, dst long"))
+    assert {r.node: r.component for r in found.collect()} == {i: 0 for i in range(1001)}
+    assert rounds <= 24

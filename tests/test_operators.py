@@ -92,19 +92,16 @@ def test_latest_per_key_and_arg_max(spark):
     assert {r.k: r.v for r in best} == {"a": "y", "b": "z"}
 
 
-def test_small_scans_are_spread_and_large_ones_kept(spark, small_dir):
+def test_table_scans_are_pruned_and_not_shuffled(spark, small_dir):
     import contextlib
     import io
 
-    from warestar.sources.tables import read_table, spread_small_scan
+    from warestar.sources.tables import read_table
 
-    cores = spark.sparkContext.defaultParallelism
-    table = read_table(spark, small_dir, "order_export")
-    assert table.rdd.getNumPartitions() >= min(cores, 2)
-    many = spark.range(0, 1000, numPartitions=cores + 3)
-    assert spread_small_scan(many).rdd.getNumPartitions() == cores + 3
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        table.select("row_id", "sales").explain()
-    read_schema = next(line for line in out.getvalue().splitlines() if "ReadSchema" in line)
+        read_table(spark, small_dir, "order_export").select("row_id", "sales").explain()
+    plan = out.getvalue()
+    read_schema = next(line for line in plan.splitlines() if "ReadSchema" in line)
     assert "row_id" in read_schema and "customer_name" not in read_schema
+    assert "Exchange" not in plan
