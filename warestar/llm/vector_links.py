@@ -81,6 +81,23 @@ def _vectors(column: pa.Array) -> np.ndarray:
     return values.reshape(len(column), -1)
 
 
+def _scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unit vectors of the rows whose components are all finite and not all zero."""
+    for batch in batches:
+        units, usable = [], []
+        for v in batch.column(2):
+            v = v.values.to_numpy(zero_copy_only=False).astype(float)
+            # Divided by the largest component first, so that no square over- or underflows.
+            top = np.abs(v).max()
+            usable.append(bool(np.isfinite(v).all() and top > 0))
+            if usable[-1]:
+                v = v / top
+                # Adding zero turns a negative zero into an ordinary one.
+                units.append(v / np.linalg.norm(v) + 0.0)
+        kept = batch.filter(pa.array(usable, pa.bool_()))
+        yield pa.RecordBatch.from_arrays([kept.column(0), kept.column(1), pa.array(units, pa.list_(pa.float64()))], ["vec_id", "label", "unit"])
+
+
 def _cells(rows: DataFrame, tables: int, probes: int, scale: float) -> DataFrame:
     """One row per vector and visited cell."""
 
@@ -157,13 +174,7 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE, tables: int =
     """
     checkpoint_root(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"), F.col("embedding").cast("array<double>").alias("v"))
-    sound = F.expr("forall(v, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
-    # Divided by the largest component first, so that no square over- or underflows.
-    top = F.array_max(F.transform("v", F.abs))
-    usable = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & (F.size("v") > 0) & sound).withColumn("top", top).where("top > 0")
-    scaled = usable.select("vec_id", "label", F.transform("v", lambda x: x / F.col("top")).alias("v"))
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
-    units = scaled.withColumn("norm", norm).select("vec_id", "label", F.transform("v", lambda x: x / F.col("norm") + 0.0).alias("unit"))
+    units = rows.where("vec_id is not null and label is not null and size(v) > 0").mapInArrow(_scaled, "vec_id long, label long, unit array<double>").checkpoint()
     # Exact copies are compared once, as one node.
     nodes = units.groupBy("label", "unit").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")).checkpoint()
     by_size = nodes.select(F.size("unit").alias("n")).distinct().orderBy("n").collect()
