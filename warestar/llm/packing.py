@@ -83,7 +83,7 @@ def _with_key(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         for whole in batches:
             for at in range(0, len(whole), 512):
                 batch = whole.slice(at, 512)
-                ids = [np.append(encoder.encode(t.as_py() or ""), encoder.dtype(end_id)) for t in batch.column(1)]
+                ids = [np.append(i, encoder.dtype(end_id)) for i in encoder.encode_all([t or "" for t in batch.column(1).to_pylist()])]
                 keys = hilbert_key(np.array([curve_point(i, projection) for i in ids]))
                 yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column(0), pa.array([i.tobytes() for i in ids], pa.binary())], ["key", "doc_id", "ids"])
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from warestar.llm.id_coder import decode_ids, encode_ids
-from warestar.llm.tokens import tokenizer_file, word_encoder
+from warestar.llm.tokens import WordEncoder, tokenizer_file, word_encoder
 from warestar.session import scratch_path
 from warestar.sources.tables import read_table
 
@@ -29,6 +29,14 @@ BLOCK_IDS = 1 << 20
 BLOCKS = "part int, start long, n_tokens long, docs array<struct<doc_id: long, n_tokens: long>>, block binary"
 
 
+def each_encoded(batches: Iterator[pa.RecordBatch], encoder: WordEncoder) -> Iterator[tuple[int | None, np.ndarray]]:
+    """``(doc_id, ids)`` of the rows of ``(doc_id, text)`` batches; null texts count as empty."""
+    for whole in batches:
+        for at in range(0, len(whole), 512):
+            batch = whole.slice(at, 512)
+            yield from zip(batch.column(0).to_pylist(), encoder.encode_all([t or "" for t in batch.column(1).to_pylist()]))
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_ID) -> None:
     """Encode every row of ``docs(doc_id, text)`` and write its ids and ``end_id`` to ``path``.
 
@@ -49,14 +57,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
             columns = [pa.array([part], pa.int32()), pa.array([start]), pa.array([size]), pa.array(listed, kinds), pa.array([block], pa.binary())]
             return pa.RecordBatch.from_arrays(columns, ["part", "start", "n_tokens", "docs", "block"])
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encoder.encode(text.as_py() or ""), encoder.dtype(end_id))
-                held.append((doc_id, ids))
-                size += len(ids)
-                if size >= BLOCK_IDS:
-                    yield closed()
-                    start, size = start + size, 0
+        for doc_id, encoded in each_encoded(batches, encoder):
+            ids = np.append(encoded, encoder.dtype(end_id))
+            held.append((doc_id, ids))
+            size += len(ids)
+            if size >= BLOCK_IDS:
+                yield closed()
+                start, size = start + size, 0
         if held:
             yield closed()
 

@@ -15,6 +15,17 @@ REMEMBERED = 1_500_000
 _WORDS = re.compile(r"[ \n]*(?:[^\W_]+(?=[.,])|[^ \n]+)|[ \n]+")
 # Other white space right before a space or line break forms one token with it.
 _MIXED_SPACE = re.compile(r"[^\S \n][ \n]")
+# Where none of these occur, every space, line break, full stop and comma begins a word.
+_RUNS = re.compile(r"[., \n](?<=[\W_][.,]|\s[ \n])")
+
+
+def _words(text: str) -> list[str] | None:
+    """The words of a text, each with the white space before it, or None if it has to stay whole."""
+    if "\0" in text or _RUNS.search(text):
+        return None if _MIXED_SPACE.search(text) else _WORDS.findall(text)
+    for mark in " \n.,":
+        text = text.replace(mark, "\0" + mark)
+    return text.split("\0")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -53,19 +64,25 @@ class WordEncoder:
         self.starts[first + 1 : first + 1 + len(words)] = ends
         self.slots.update(zip(words, range(first, first + len(words))))
 
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        known = [_words(t) for t in texts]
+        if len(self.slots) >= REMEMBERED:
+            self._forget()
+        if new := set().union(*filter(None, known)).difference(self.slots):
+            self._learn(list(new))
+        return [self._ids(words) if words is not None else self._whole(text) for text, words in zip(texts, known)]
+
     def encode(self, text: str) -> np.ndarray:
-        if _MIXED_SPACE.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
-        words = _WORDS.findall(text)
+        return self.encode_all([text])[0]
+
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
+
+    def _ids(self, words: list[str]) -> np.ndarray:
         if not words:
             return np.zeros(0, self.dtype)
-        try:
-            slots = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
-        except KeyError:
-            if len(self.slots) >= REMEMBERED:
-                self._forget()
-            self._learn(list(set(words).difference(self.slots)))
-            slots = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
+        slots = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
         starts = self.starts[slots]
         sizes = self.starts[slots + 1] - starts
         ends = np.cumsum(sizes)
