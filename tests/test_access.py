@@ -61,4 +61,6 @@ def test_renames_publish_a_new_product_version(spark, small_dir):
     updated = a.apply_authorized_changes(spark, small_dir, root)
     assert read_published(spark, root, "dim_products").count() == updated.count()
     assert read_published(spark, root, "fact_order_sales").count() == fact_before
-    assert sorted(read_published(spark, root, "dim_products").collect()) == sorted(updated.collect())
+    published = read_published(spark, root, "dim_products")
+    assert published.columns == ["product_id", "category", "subcategory", "product_name"]
+    assert sorted(published.collect()) == sorted(updated.drop("changed").collect())

@@ -23,3 +23,12 @@ CASES = [
 def test_check_matches_sql(spark, small_dir, odd_dir, assert_matches_sql, job, sql, which):
     data_dir = small_dir if which == "small" else odd_dir
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
+
+
+def test_star_sales_add_up_to_the_fact(spark, data_root):
+    from pyspark.sql import functions as F
+
+    data_dir = f"{data_root}/sf0.1"
+    grouped = c.star_sales_by_category_region(spark, data_dir).agg(F.sum("total_sales"), F.sum("fact_rows")).first()
+    fact = c.migration_sales_totals(spark, data_dir).collect()
+    assert any(grouped[0] in r and grouped[1] in r for r in map(tuple, fact))

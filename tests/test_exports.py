@@ -181,3 +181,15 @@ def test_staging_writes_typed_table_and_quarantine(spark, small_dir):
     assert Counter(norm_rows(typed.collect())) == Counter(norm_rows(e.parsed_orders(spark, small_dir).collect()))
     want = e.csv_reject_report(spark, small_dir).where("file_name rlike 'orders_[0-9]{4}_[0-9]{2}[.]csv$'")
     assert Counter(norm_rows(quarantine.collect())) == Counter(norm_rows(want.collect()))
+
+
+def test_lines_of_any_length_are_judged(spark):
+    from warestar.sources.export_csv import classify_lines
+
+    # Made-up lines: very long quoted, unquoted and unclosed fields, and very many fields.
+    long = "x" * 200_000
+    texts = ["Returned,Order ID", f'"{long}",ES-1', f"Yes,{long}", f'Yes,"{long}', "," * 50_000, 'Yes,"' + '""' * 50_000 + '"', "Yes,ES-1"]
+    lines = spark.createDataFrame([(i, "exports/b1/returns_2014.csv", i, t) for i, t in enumerate(texts, 1)], "line_id long, file_name string, line_no int, line string")
+    got = {r.line_no: (r.status, r.reason) for r in classify_lines(lines).select("line_no", "status", "reason").collect()}
+    wide, count = ("rejected", "too_wide"), ("rejected", "field_count")
+    assert got == {1: ("skipped", None), 2: wide, 3: wide, 4: count, 5: count, 6: wide, 7: ("accepted", None)}

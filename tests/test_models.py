@@ -50,5 +50,15 @@ def test_forecast_follows_trend_and_season(spark):
 def test_forecast_on_tables(spark, small_dir):
     rows = models.monthly_sales_forecast(spark, small_dir).collect()
     cats = {r.category for r in rows}
-    assert rows and all(r.forecast_sales >= 0 for r in rows)
+    # A falling trend may be forecast below zero; it is reported as it is.
+    assert rows and all(abs(r.forecast_sales) < 1e12 for r in rows)
     assert len(rows) == 6 * len(cats)
+
+
+def test_short_histories_use_the_same_model(spark):
+    # Made-up series of one month and of five falling months.
+    months = [("B", dt.date(2016, m, 1), 100.0 - 30 * m) for m in range(1, 6)] + [("C", dt.date(2016, 5, 1), 40.0)]
+    monthly = spark.createDataFrame(months, "category string, month_start date, total_sales double")
+    out = {(r.category, r.month_start.month): r.forecast_sales for r in models.forecast_monthly_sales(monthly, horizon=2).collect()}
+    assert out["B", 6] == pytest.approx(-80, rel=0.05) and out["B", 7] == pytest.approx(-110, rel=0.05)
+    assert out["C", 6] == pytest.approx(40, rel=0.05)

@@ -105,3 +105,13 @@ def test_table_scans_are_pruned_and_not_shuffled(spark, small_dir):
     read_schema = next(line for line in plan.splitlines() if "ReadSchema" in line)
     assert "row_id" in read_schema and "customer_name" not in read_schema
     assert "Exchange" not in plan
+
+
+def test_retype_refuses_nulls_instead_of_dropping_rows(spark):
+    from warestar.operators.updates import retype_column
+
+    df = spark.createDataFrame([("1",), (None,)], "x string")
+    assert [r.x for r in retype_column(df, "x", "int").collect()] == [1, None]
+    assert retype_column(df.where("x is not null"), "x", "int", nullable=False).collect()[0].x == 1
+    with pytest.raises(Exception, match="x would hold null"):
+        retype_column(df, "x", "int", nullable=False).collect()

@@ -61,3 +61,12 @@ def test_generic_forms_agree_with_specific_reports(spark, small_dir):
     monthly = r.sales_trend(lines, "month").select("period_start", "total_sales", "prev_sales").collect()
     want = r.sales_trend_monthly(spark, small_dir).select("month_start", "total_sales", "prev_sales").collect()
     assert Counter(norm_rows(monthly)) == Counter(norm_rows(want))
+
+
+def test_trends_read_the_lines_once(spark, small_dir):
+    from warestar.plans import reports
+
+    for job in (reports.sales_trend_monthly, reports.sales_trend_yearly, reports.category_yoy_growth):
+        df = job(spark, small_dir)
+        df.collect()
+        assert df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("FileScan parquet") == 1

@@ -11,11 +11,8 @@ tasks rerun), each partition's row count is taken, and every row gets
 Only the per-partition counts (one row per partition) are combined on one task and
 broadcast, so the work stays parallel whatever the table size.
 
-Inputs of at most ``single_task_rows`` rows (counted first, on the cached input) are numbered
-by one sorted window instead: for a small dimension that is one short task rather than a
-sampling job, a checkpoint and a join. The bound is checked, never assumed. Larger inputs get
-at least one range partition per ``ROWS_PER_RANGE_PARTITION`` rows, so each sorted partition
-stays a modest task however large the table grows.
+The number of range partitions follows the row count, so each sorted partition stays a modest
+task however large the table grows.
 """
 
 from __future__ import annotations
@@ -38,8 +35,7 @@ def _order(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in cols]
 
 
-SINGLE_TASK_ROWS = 50_000
-ROWS_PER_RANGE_PARTITION = 2_000_000
+ROWS_PER_RANGE_PARTITION = 200_000
 
 
 def sequence_key(
@@ -50,7 +46,6 @@ def sequence_key(
     step: int = 1,
     key_type: str = "int",
     partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add column ``key`` numbering the rows ``start, start+step, ...`` in ``order_by`` order.
 
@@ -59,22 +54,11 @@ def sequence_key(
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _order(order_by)
     # The input is cached: it is counted, and range partitioning samples it in a separate
     # job, neither of which should compute the upstream plan again.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = source.count()
-    if partitions is None:
-        # Enough range partitions that each sorted, checkpointed partition stays modest.
-        n = max(n, -(-rows // ROWS_PER_RANGE_PARTITION))
-    if partitions is None and rows <= single_task_rows:
-        numbered = source.withColumn(
-            key, (F.lit(start) + (F.row_number().over(Window.orderBy(*order)) - 1) * F.lit(step)).cast(key_type)
-        )
-        fixed = numbered.checkpoint(eager=True)
-        source.unpersist()
-        return fixed
+    n = partitions or -(-source.count() // ROWS_PER_RANGE_PARTITION)
     ordered = source.repartitionByRange(max(n, 1), *order).sortWithinPartitions(*order)
     fixed = ordered.checkpoint(eager=True)
     source.unpersist()

@@ -63,7 +63,8 @@ def add_column(df: DataFrame, name: str, data_type: str) -> DataFrame:
 
 
 def retype_column(df: DataFrame, name: str, data_type: str, nullable: bool = True) -> DataFrame:
-    """Change a column's type; with ``nullable=False`` rows that would hold null are dropped
-    from the result and should be reported by a key check first."""
-    out = df.withColumn(name, F.col(name).cast(data_type))
-    return out if nullable else out.where(F.col(name).isNotNull())
+    """Change a column's type; with ``nullable=False`` a row that would hold null fails the job."""
+    value = F.col(name).cast(data_type)
+    if not nullable:
+        value = F.coalesce(value, F.raise_error(F.lit(f"{name} would hold null")).cast(data_type))
+    return df.withColumn(name, value)

@@ -7,7 +7,6 @@ covers every table the catalog lists in that schema.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -123,14 +122,11 @@ def publish_products(spark: SparkSession, products: DataFrame, root: str) -> str
     The new version reuses the folders of every other table of the newest published version
     (if any), so only the product dimension is rewritten. Returns the version name.
     """
-    try:
-        current = {r["table_name"] for r in published_tables(spark, root).select("table_name").distinct().collect()}
-    except AnalysisException:
-        current = set()
+    current = {r["table_name"] for r in published_tables(spark, root).select("table_name").distinct().collect()}
     paths: dict[str, list[str]] = {t: published_paths(spark, root, t) for t in current if t != "dim_products"}
     version = new_version_id()
     target = f"{version_path(root, version)}/dim_products"
-    products.write.parquet(target)
+    products.select("product_id", "category", "subcategory", "product_name").write.parquet(target)
     paths["dim_products"] = [target]
     mark_complete(spark, root, version, paths)
     return version
@@ -140,14 +136,14 @@ def apply_authorized_changes(spark: SparkSession, data_dir: str, root: str | Non
     """The product dimension after the allowed product renames of the request log.
 
     The updated dimension is written as a new version under ``root`` (a fresh folder under
-    the checkpoint folder when not given) and read back from there.
+    the checkpoint folder when not given); ``changed`` is told here and not stored with it.
     """
     read = table_reader(spark, data_dir)
     changes = authorized_changes(read("change_requests"), _privileges(spark, data_dir))
     updated = apply_product_renames(dim_products(read("order_export")), changes)
     root = root or scratch_path(spark, "warehouse")
-    version = publish_products(spark, updated, root)
-    return spark.read.parquet(f"{version_path(root, version)}/dim_products")
+    publish_products(spark, updated, root)
+    return updated
 
 
 def denied_requests_by_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,7 @@ def migration_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = build(spark, data_dir, shared=True)
     staged = read_table(spark, data_dir, "order_export").select(F.lit("staged").alias("src"), "sales")
     lines = wh.order_lines.select(F.lit("line").alias("src"), "sales")
-    fact = wh.fact_order_sales().select(F.lit("fact").alias("src"), "sales")
+    fact = wh.fact_rows().select(F.lit("fact").alias("src"), "sales")
     stacked = staged.unionByName(lines).unionByName(fact)
 
     def rows(src: str):
@@ -164,8 +164,10 @@ def star_sales_by_category_region(spark: SparkSession, data_dir: str) -> DataFra
     migration's merges and doublings do to the dashboard's totals.
     """
     wh = build(spark, data_dir, shared=True)
-    fact = wh.fact_order_sales()
-    products = wh.dim_products.select(F.col("product_id").alias("_pid"), "category")
+    fact = wh.fact_rows()
+    # An ID can stand for several products; its first row in column order gives the category.
+    first = F.min(F.struct("category", "subcategory", "product_name"))
+    products = wh.dim_products.groupBy(F.col("product_id").alias("_pid")).agg(first.alias("_p")).select("_pid", "_p.category")
     regions = wh.dim_people.select(F.col("region_id").alias("_rid"), "region")
     joined = (
         fact.join(products, F.col("product_id") == F.col("_pid"), "left")
@@ -193,7 +195,7 @@ def migration_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = staged.join(names, F.col("region") == F.col("_name"), "left").select(
         F.col("_name").alias("region"), F.lit("staged").alias("src"), "sales"
     )
-    fact = wh.fact_order_sales().join(people.select("region_id", "region"), "region_id", "left").select(
+    fact = wh.fact_rows().join(people.select("region_id", "region"), "region_id", "left").select(
         "region", F.lit("fact").alias("src"), "sales"
     )
     stacked = staged.unionByName(fact)

@@ -87,37 +87,32 @@ FORECAST_SCHEMA = "category string, month_start date, forecast_sales double, fit
 
 
 def _forecast_group(history: pd.DataFrame, horizon: int) -> pd.DataFrame:
-    """Least-squares trend (+ month-of-year effects with two years of history) for one category."""
+    """Trend and month-of-year effects of one category by ridge regression.
+
+    The light penalty leaves effects near zero for months that the history hardly shows, so
+    one model serves any length of history.
+    """
     history = history.sort_values("month_start")
     months = pd.to_datetime(history["month_start"])
     t = (months.dt.year * 12 + months.dt.month).to_numpy(dtype=float)
     y = history["total_sales"].to_numpy(dtype=float)
-    category = history["category"].iloc[0]
-    seasonal = len(y) >= 24
-    t0 = t.min()
-
-    def design(tt: np.ndarray) -> np.ndarray:
-        cols = [np.ones_like(tt), tt - t0]
-        if seasonal:
-            moy = ((tt - 1) % 12).astype(int)
-            cols += [(moy == m).astype(float) for m in range(1, 12)]
-        return np.column_stack(cols)
-
-    if len(y) >= 2:
-        coef, *_ = np.linalg.lstsq(design(t), y, rcond=None)
-    else:
-        coef = np.array([y[0] if len(y) else 0.0, 0.0] + ([0.0] * 11 if seasonal else []))
+    centre = t.mean()
+
+    def design(at: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.ones_like(at), (at - centre) / 12, ((at[:, None] - 1) % 12 == np.arange(12)).astype(float)])
+
+    penalty = np.diag([0.0, 1e-12, *[1e-7] * 12])
+    x = design(t)
+    weights = np.linalg.solve(x.T @ x + penalty, x.T @ y)
     future = t.max() + np.arange(1, horizon + 1)
-    pred = np.maximum(design(future) @ coef, 0.0)
     years, month_idx = np.divmod(future.astype(int) - 1, 12)
-    starts = [pd.Timestamp(year=int(yy), month=int(mm) + 1, day=1).date() for yy, mm in zip(years, month_idx)]
     return pd.DataFrame(
         {
-            "category": category,
-            "month_start": starts,
-            "forecast_sales": pred,
+            "category": history["category"].iloc[0],
+            "month_start": [pd.Timestamp(year=int(yy), month=int(mm) + 1, day=1).date() for yy, mm in zip(years, month_idx)],
+            "forecast_sales": design(future) @ weights,
             "fitted_months": len(y),
-            "method": "trend+season" if seasonal else "trend",
+            "method": "trend+season",
         }
     )
 

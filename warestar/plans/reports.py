@@ -257,10 +257,10 @@ def sales_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     monthly = _monthly(_lines(spark, data_dir, ["order_date", "sales", "profit"])).where(
         F.col("month_start").isNotNull()
     )
-    prev = monthly.select(
-        F.add_months("month_start", 1).alias("month_start"), F.col("total_sales").alias("prev_sales")
-    )
-    joined = monthly.join(prev, "month_start", "left")
+    # One row per month is left here, so a single ordered window is small.
+    before = Window.orderBy("month_start")
+    follows = F.add_months(F.lag("month_start").over(before), 1) == F.col("month_start")
+    joined = monthly.withColumn("prev_sales", F.when(follows, F.lag("total_sales").over(before)))
     return joined.select(
         "month_start", "total_sales", "total_profit", "prev_sales",
         (F.col("total_sales") - F.col("prev_sales")).alias("sales_change"),
@@ -275,8 +275,9 @@ def sales_trend_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*_money_sums(), F.countDistinct("order_id").alias("order_count"))
         .where(F.col("order_year").isNotNull())
     )
-    prev = yearly.select((F.col("order_year") + 1).alias("order_year"), F.col("total_sales").alias("prev_sales"))
-    joined = yearly.join(prev, "order_year", "left")
+    before = Window.orderBy("order_year")
+    follows = F.lag("order_year").over(before) + 1 == F.col("order_year")
+    joined = yearly.withColumn("prev_sales", F.when(follows, F.lag("total_sales").over(before)))
     return joined.select(
         "order_year", "total_sales", "total_profit", "order_count", "prev_sales",
         _growth_pct(F.col("total_sales"), F.col("prev_sales")).alias("growth_pct"),
@@ -299,14 +300,9 @@ def category_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     yearly = lines.groupBy("category", F.year("order_date").alias("order_year")).agg(
         F.sum("sales").alias("total_sales")
     )
-    prev = yearly.select(
-        F.col("category").alias("_p_category"),
-        (F.col("order_year") + 1).alias("_p_year"),
-        F.col("total_sales").alias("prev_sales"),
-    )
-    joined = yearly.join(
-        prev, F.col("category").eqNullSafe(F.col("_p_category")) & (F.col("order_year") == F.col("_p_year")), "left"
-    )
+    before = Window.partitionBy("category").orderBy("order_year")
+    follows = F.lag("order_year").over(before) + 1 == F.col("order_year")
+    joined = yearly.withColumn("prev_sales", F.when(follows, F.lag("total_sales").over(before)))
     return joined.select(
         "category", "order_year", "total_sales", "prev_sales",
         _growth_pct(F.col("total_sales"), F.col("prev_sales")).alias("growth_pct"),

@@ -299,10 +299,10 @@ def order_returns(keyed: DataFrame) -> DataFrame:
     return numbered.select("return_id", "order_id", F.coalesce("returned", F.lit("No")).alias("returned"))
 
 
-def fact_order_sales(keyed: DataFrame) -> DataFrame:
-    """Distinct rounded measures per order, numbered from 4000001, with the order's region."""
+def fact_rows(keyed: DataFrame) -> DataFrame:
+    """The sales fact without its sequence key: distinct rounded measures per order, with the order's region."""
     m = F.col("_matched")
-    rows = keyed.select(
+    return keyed.select(
         F.col("order_guid").alias("order_id"),
         "product_id",
         F.when(m, round_money(F.col("sales"))).alias("sales"),
@@ -311,8 +311,12 @@ def fact_order_sales(keyed: DataFrame) -> DataFrame:
         F.when(m, round_money(F.col("profit"))).alias("profit"),
         F.col("address_region_id").alias("region_id"),
     ).distinct()
+
+
+def fact_order_sales(keyed: DataFrame) -> DataFrame:
+    """The rows of the sales fact, numbered from 4000001."""
     numbered = sequence_key(
-        rows,
+        fact_rows(keyed),
         ["order_id", "product_id", "sales", "quantity", "discount_rate_pct", "profit"],
         "order_sales_id",
         FACT_START,
@@ -357,6 +361,9 @@ class Warehouse:
     def fact_order_sales(self) -> DataFrame:
         return fact_order_sales(self.keyed)
 
+    def fact_rows(self) -> DataFrame:
+        return fact_rows(self.keyed)
+
 
 def build_from_frames(
     order_export: DataFrame,
@@ -501,6 +508,6 @@ def orders_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_rows_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales fact rows per region, largest first."""
-    fact = build(spark, data_dir).fact_order_sales()
+    fact = build(spark, data_dir).fact_rows()
     counts = fact.groupBy("region_id").agg(F.count(F.lit(1)).alias("fact_count"))
     return counts.orderBy(F.col("fact_count").desc(), F.col("region_id").asc_nulls_first())

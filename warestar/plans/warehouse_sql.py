@@ -145,8 +145,9 @@ MIGRATE_WAREHOUSE_SQL = (
 
 STAR_SALES_BY_CATEGORY_REGION_SQL = _over_build(
     "SELECT p.category, pe.region, sum(f.sales) AS total_sales, sum(f.profit) AS total_profit, count(*) AS fact_rows "
-    "FROM fact_order_sales f LEFT JOIN dim_products p ON p.product_id = f.product_id "
-    "LEFT JOIN dim_people pe ON pe.region_id = f.region_id GROUP BY 1, 2"
+    "FROM fact_order_sales f LEFT JOIN (SELECT product_id, category, row_number() OVER (PARTITION BY product_id "
+    "ORDER BY category NULLS FIRST, subcategory NULLS FIRST, product_name NULLS FIRST) AS n FROM dim_products) p "
+    "ON p.product_id = f.product_id AND p.n = 1 LEFT JOIN dim_people pe ON pe.region_id = f.region_id GROUP BY 1, 2"
 )
 
 MIGRATION_SALES_BY_REGION_SQL = _over_build(
