@@ -11,7 +11,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Distinct words remembered per Python worker.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_000_000
 _WORDS = re.compile(r"[ \n]*(?:[^\W_]+(?=[.,])|[^ \n]+)|[ \n]+")
 # Other white space right before a space or line break forms one token with it.
 _MIXED_SPACE = re.compile(r"[^\S \n][ \n]")
