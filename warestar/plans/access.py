@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from warestar.operators.dedupe import max_by_struct
-from warestar.operators.publish import mark_complete, new_version_id, published_paths, published_tables, version_path
+from warestar.operators.publish import new_version_id, published_paths, published_tables, write_version
+from warestar.plans.checks import publish_checked
 from warestar.plans.warehouse import dim_products
 from warestar.session import scratch_path
 from warestar.sources.tables import read_table, table_reader
@@ -116,19 +117,22 @@ def apply_product_renames(products: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def publish_products(spark: SparkSession, products: DataFrame, root: str) -> str:
+def publish_products(spark: SparkSession, products: DataFrame, root: str, accept_violations: bool = True) -> str:
     """Write an updated product dimension as a new version under ``root``.
 
     The new version reuses the folders of every other table of the newest published version
-    (if any), so only the product dimension is rewritten. Returns the version name.
+    (if any), so only the product dimension is rewritten. The rows marked ``changed`` are also
+    kept as ``renamed_products``, from which a later refresh renames them again. Key
+    violations keep the version from readers unless ``accept_violations``. Returns the
+    version name.
     """
     current = {r["table_name"] for r in published_tables(spark, root).select("table_name").distinct().collect()}
-    paths: dict[str, list[str]] = {t: published_paths(spark, root, t) for t in current if t != "dim_products"}
     version = new_version_id()
-    target = f"{version_path(root, version)}/dim_products"
-    products.select("product_id", "category", "subcategory", "product_name").write.parquet(target)
-    paths["dim_products"] = [target]
-    mark_complete(spark, root, version, paths)
+    renamed = products.where("changed").select("product_id", "product_name").distinct()
+    products = products.select("product_id", "category", "subcategory", "product_name")
+    written = write_version({"dim_products": products, "renamed_products": renamed}, root, version)
+    paths = {t: published_paths(spark, root, t) for t in current} | written
+    publish_checked(spark, root, version, paths, accept_violations)
     return version
 
 

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warestar.operators.publish import mark_complete, version_path
 from warestar.operators.quality import check_foreign_key, check_primary_key, reconcile_columns
 from warestar.plans.warehouse import ORDER_KEY, Warehouse, build
 from warestar.sources.tables import read_table
@@ -54,17 +55,10 @@ def warehouse_tables(wh: Warehouse, names: list[str] | None = None) -> dict[str,
     return {name: makers[name]() for name in (names or list(makers))}
 
 
-def fixed_tables(wh: Warehouse, names: list[str] | None = None) -> dict[str, DataFrame]:
-    """The built tables, each checkpointed once.
-
-    The key checks read most tables several times (as child and as parent); fixing each
-    table once keeps those reads from rebuilding it.
-    """
-    return {name: df.checkpoint(eager=True) for name, df in warehouse_tables(wh, names).items()}
-
-
-# Tables the foreign-key check reads: every published table (the return table has no references).
-FOREIGN_KEY_TABLES = sorted({t for ref in FOREIGN_KEYS for t in (ref[0], ref[2])})
+def referenced_columns() -> dict[str, list[str]]:
+    """The columns of each table that take part in a reference, as child or as parent."""
+    ends = {(child, col) for child, col, _, _ in FOREIGN_KEYS} | {(parent, col) for _, _, parent, col in FOREIGN_KEYS}
+    return {table: sorted(c for t, c in ends if t == table) for table in sorted({t for t, _ in ends})}
 
 
 def primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
@@ -73,6 +67,7 @@ def primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Orphans of the references; ``tables`` must hold all tables that take part in one."""
     checks = [
         check_foreign_key(tables[child], child, col, tables[parent], pcol)
         for child, col, parent, pcol in FOREIGN_KEYS
@@ -80,15 +75,43 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, checks)
 
 
+def publish_checked(
+    spark: SparkSession, root: str, version: str, paths: dict[str, str | list[str]], accept_violations: bool = False
+) -> tuple[DataFrame, bool]:
+    """Check the keys of a written version and make it the visible one if they hold.
+
+    The violating rows are written beside the tables as ``_violations_pk`` and
+    ``_violations_fk``. With ``accept_violations`` a version with violations is published all
+    the same, for sources whose faults are known. References are checked once all tables
+    that they name are there. Returns the violations per table and whether readers see the version.
+    """
+    tables = {t: spark.read.parquet(*([p] if isinstance(p, str) else p)) for t, p in paths.items()}
+    base = version_path(root, version)
+    found = []
+    if any(t in tables for t in PRIMARY_KEYS):
+        primary_key_violations(tables).write.parquet(f"{base}/_violations_pk")
+        found.append(spark.read.parquet(f"{base}/_violations_pk").select("table_name"))
+    if all(t in tables for t in referenced_columns()):
+        foreign_key_violations(tables).write.parquet(f"{base}/_violations_fk")
+        found.append(spark.read.parquet(f"{base}/_violations_fk").select(F.col("child_table").alias("table_name")))
+    per_table = reduce(DataFrame.unionByName, found).groupBy("table_name").agg(F.count(F.lit(1)).alias("key_violations"))
+    visible = accept_violations or per_table.isEmpty()
+    if visible:
+        mark_complete(spark, root, version, paths)
+    return per_table, visible
+
+
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null or repeated primary keys in the seven built tables."""
-    return primary_key_violations(fixed_tables(build(spark, data_dir, with_customers=True, shared=True)))
+    return primary_key_violations(warehouse_tables(build(spark, data_dir, with_customers=True, shared=True)))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphan values of the nine declared foreign keys."""
     wh = build(spark, data_dir, with_customers=True, shared=True)
-    return foreign_key_violations(fixed_tables(wh, FOREIGN_KEY_TABLES))
+    columns = referenced_columns()
+    # Read several times, as child and as parent: their keys are kept so that no read rebuilds a table.
+    return foreign_key_violations({t: df.select(*columns[t]).checkpoint() for t, df in warehouse_tables(wh, list(columns)).items()})
 
 
 def reconcile_return_flag(spark: SparkSession, data_dir: str) -> DataFrame:

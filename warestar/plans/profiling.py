@@ -4,11 +4,14 @@ merge or double rows, reported before (or instead of) failing the build.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warestar.functions.text import ORDER_WIDTHS
 from warestar.plans.warehouse import latest_patches
+from warestar.session import scratch_path
 from warestar.sources.tables import ORDER_EXPORT, read_table, table_reader
 
 
@@ -140,8 +143,12 @@ def ship_date_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
 
 
-def conform_order_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order value longer than its declared width, one row per (row_id, column)."""
+def conform_order_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every order value longer than its declared width, one row per (row_id, column).
+
+    These are the rejects of the staging load, written as a table of their own under ``root``
+    (a fresh folder under the checkpoint folder when not given) and returned from there.
+    """
     lines = read_table(spark, data_dir, "order_export")
     checks = F.array(
         *[
@@ -150,7 +157,9 @@ def conform_order_export(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     exploded = lines.select("row_id", F.explode(F.filter(checks, lambda x: x.isNotNull())).alias("v"))
-    return exploded.select("row_id", "v.column_name", "v.char_length").distinct()
+    target = f"{(root or scratch_path(spark, 'staging')).rstrip('/')}/order_rejects-{uuid.uuid4().hex}"
+    exploded.select("row_id", "v.column_name", "v.char_length").distinct().write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def latest_customer_patches(spark: SparkSession, data_dir: str) -> DataFrame:

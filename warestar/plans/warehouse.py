@@ -36,6 +36,8 @@ from warestar.sources.tables import read_table, table_reader
 
 ORDER_KEY = ["order_date", "ship_date", "ship_mode", "customer_id", "product_id", "customer_details_id"]
 
+ADDRESS = ["customer_id", "country", "city", "state", "postal_code", "region_id"]
+
 ORDER_LINE_COLUMNS = [
     "order_id",
     "order_date",
@@ -182,20 +184,16 @@ def dim_customers(order_export: DataFrame, name_labels: DataFrame, customer_patc
     return patch_by_key(labelled, "customer_id", fixes, ["first_name", "last_name"])
 
 
-def dim_customer_details(order_export: DataFrame, people: DataFrame) -> DataFrame:
-    """Distinct customer addresses with the region replaced by its ID, numbered from 2000."""
+def customer_addresses(order_export: DataFrame, people: DataFrame) -> DataFrame:
+    """Distinct customer addresses with the region replaced by its ID."""
     addresses = order_export.select("customer_id", "country", "city", "state", "postal_code", "region").distinct()
-    regions = people.select("region", "region_id")
-    joined = addresses.join(regions, "region", "inner").drop("region")
-    keyed = sequence_key(
-        joined,
-        ["customer_id", "country", "city", "state", "postal_code", "region_id"],
-        "customer_details_id",
-        CUSTOMER_DETAILS_START,
-    )
-    return keyed.select(
-        "customer_details_id", "customer_id", "country", "city", "state", "postal_code", "region_id"
-    )
+    return addresses.join(people.select("region", "region_id"), "region", "inner").select(*ADDRESS)
+
+
+def dim_customer_details(order_export: DataFrame, people: DataFrame) -> DataFrame:
+    """The customer addresses, numbered from 2000."""
+    keyed = sequence_key(customer_addresses(order_export, people), ADDRESS, "customer_details_id", CUSTOMER_DETAILS_START)
+    return keyed.select("customer_details_id", *ADDRESS)
 
 
 # ----------------------------------------------------------------------------- order lines
