@@ -62,7 +62,15 @@ def test_first_of_each_group_stays_with_its_columns(spark):
     rows = [(3, "same text here", "a"), (1, "same text here", "b"), (2, "other words entirely", "c"), (None, "same text here", "d")]
     kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, component_id string"))
     assert kept.columns == ["doc_id", "text", "component_id"]
-    assert {r.component_id for r in kept.collect()} == {"b", "c", "d"}
+    assert {r.component_id for r in kept.collect()} == {"b", "c"}
+
+
+def test_rows_with_repeated_or_missing_ids_are_told_apart(spark):
+    same, other, third = "same text here", "other words entirely", "a third text of its own"
+    rows = [(7, same, "a"), (7, same, "a"), (3, other, "b"), (7, other, "c"), (9, third, "d"), (7, third, "e"), (8, "only here and nowhere else", "f"), (8, same, "g")]
+    rows += [(None, "no id and twice", "h"), (None, "no id and twice", "h"), (None, same, "i")]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, key string"))
+    assert sorted(r.key for r in kept.collect()) == ["a", "b", "e", "f", "h"]
 
 
 def test_empty_table(spark):

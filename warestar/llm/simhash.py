@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from warestar.llm.links import local_roots
 from warestar.operators.components import connected_components
-from warestar.session import checkpoint_root
+from warestar.session import checkpoint_root, scratch_path
 from warestar.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -60,18 +60,18 @@ def fingerprint(raw: bytes, shingle_words: int = SHINGLE_WORDS) -> bytes:
     return np.packbits(ones * 2 > len(ends)).tobytes()
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, bits)``: each document's fingerprint as a signed 64-bit integer."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ids: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``(*ids, bits)``: each document's fingerprint as a signed 64-bit integer."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
-            raw = b"".join(fingerprint(t.as_py() or b"", shingle_words) for t in texts)
+            *keys, texts = batch.columns
+            raw = b"".join(fingerprint(t.as_py() or b"", shingle_words) for t in texts.cast(pa.binary()))
             bits = np.frombuffer(raw, ">u8").astype(np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits)], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([*keys, pa.array(bits)], [*ids, "bits"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(hashed, "doc_id long, bits long")
+    rows = docs.select(*(F.col(i).cast("long").alias(i) for i in ids), F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(hashed, ", ".join(f"{c} long" for c in (*ids, "bits")))
 
 
 def _flips(radius: int) -> np.ndarray:
@@ -120,19 +120,10 @@ def region_links(region: int, prints: np.ndarray, max_bits: int, region_bits: in
     return linked, root[linked]
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for every row of ``docs(doc_id, text)``.
-
-    ``component_id`` is the smallest doc_id reachable over fingerprints at most ``max_bits``
-    bits apart (an even number). Null texts count as empty. Rows without a doc_id get their
-    fingerprint and a null component, and link nothing. Other columns of ``docs`` are ignored.
-    """
+def _linked(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Adds ``component_id``, the smallest ``first_id`` reachable, to ``distinct(bits, first_id)`` with unique values."""
     if max_bits % 2:
         raise ValueError("max_bits must be even: half of it is the radius of the variants")
-    checkpoint_root(docs.sparkSession)
-    prints = fingerprints(docs, shingle_words).checkpoint()
-    distinct = prints.where("doc_id is not null").groupBy("bits").agg(F.min("doc_id").alias("first_id")).checkpoint()
-
     variants = distinct.count() * len(_flips(max_bits // 2))
     region_bits = max(LEAST_REGION_BITS, (variants // VARIANTS_PER_REGION).bit_length())
 
@@ -151,10 +142,23 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
             take = pa.array(np.repeat(np.arange(len(bits)), len(reach)))
             yield pa.RecordBatch.from_arrays([pa.array(region.ravel()), batch.column(0).take(take), batch.column(1).take(take)], ["region", "bits", "first_id"])
 
-    regions = distinct.mapInArrow(spread, "region int, bits long, first_id long")
+    regions = distinct.select("bits", "first_id").mapInArrow(spread, "region int, bits long, first_id long")
     links = regions.groupBy("region").applyInPandas(linked, "src long, dst long")
     groups = connected_components(links).withColumnRenamed("node", "first_id")
-    labelled = distinct.join(groups, "first_id", "left").select("bits", F.coalesce("component", "first_id").alias("component_id"))
+    return distinct.join(groups, "first_id", "left").withColumn("component_id", F.coalesce("component", "first_id")).drop("component")
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``(doc_id, fingerprint, component_id)`` for every row of ``docs(doc_id, text)``.
+
+    ``component_id`` is the smallest doc_id reachable over fingerprints at most ``max_bits``
+    bits apart (an even number). Null texts count as empty. Rows without a doc_id get their
+    fingerprint and a null component, and link nothing. Other columns of ``docs`` are ignored.
+    """
+    checkpoint_root(docs.sparkSession)
+    prints = fingerprints(docs, shingle_words).checkpoint()
+    distinct = prints.where("doc_id is not null").groupBy("bits").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    labelled = _linked(distinct, max_bits).select("bits", "component_id")
     return prints.join(labelled, "bits", "left").select(
         "doc_id",
         F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
@@ -168,7 +172,18 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` that are the first of their group, with all their columns."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    later = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each group of near copies, with all its columns.
+
+    The row with the smallest doc_id stays, one without a doc_id only if no other has one. Ids
+    may repeat: rows are told apart by a key of their own, which is written once with them so
+    that a repeated task sees the same keys.
+    """
+    path = scratch_path(docs.sparkSession, "keyed-documents")
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")).write.parquet(path)
+    keyed = docs.sparkSession.read.parquet(path)
+    prints = fingerprints(keyed.select("key", "row.doc_id", "row.text"), shingle_words, ("key", "doc_id")).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first")
+    distinct = prints.groupBy("bits").agg(F.min("key").alias("first_id"), first).checkpoint()
+    kept = _linked(distinct, max_bits).groupBy("component_id").agg(F.min("first").alias("first")).select("first.key")
+    later = prints.join(kept, "key", "left_anti").select("key")
+    return keyed.join(later, "key", "left_anti").select("row.*")
