@@ -55,6 +55,19 @@ def test_toxicity_of_odd_rows(spark, text_rows):
     assert toxicity.score_documents(docs.limit(0), model).collect() == []
 
 
+def test_terms_of_few_toxic_examples_count(spark):
+    """Made-up texts: each insult occurs in one to three of the examples."""
+    rng = random.Random(6)
+    filler = lambda: " ".join(rng.choices([f"word{i}" for i in range(300)], k=40))
+    toxic = [f"{filler()} {insult} {filler()}" for insult in ["numbskull"] * 3 + ["nitwit"] * 3 + ["blockhead"]]
+    rows = list(enumerate(toxic + [filler() for _ in range(60)]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit_examples(docs, spark.createDataFrame([(i, int(i < len(toxic))) for i, _ in rows], "doc_id long, toxic int"))
+    found = {r.doc_id: r for r in toxicity.score_documents(docs, model).collect()}
+    assert {i for i, r in found.items() if r.predicted} == set(range(len(toxic)))
+    assert all(r.nearest[0] == i for i, r in found.items())
+
+
 def test_alignment_matches_plain_table():
     rng = np.random.default_rng(2)
     for _ in range(60):

@@ -1,41 +1,42 @@
 """Toxicity scores by the nearest labelled examples.
 
-A bounded sample of labelled documents forms the examples. The terms that tell the two labels
-apart (chi-squared over document counts) span the TF-IDF space, so a long document is judged
-by the words that matter rather than by its length. Each text takes the exact ``neighbours``
-nearest examples by cosine and their labels vote with the similarity as weight, which gives
-a score between 0 and 1 and the examples that speak for it. Texts without any telling term lie
-nearest to the examples without one and take their share of positive labels.
-
-The examples are searched through an inverted index with block maxima: an upper bound per
-block of examples decides which blocks can still hold a nearer one, so the result is exact.
-The index is bounded by ``max_examples`` and ``max_terms`` and goes to the executors once.
+A bounded sample of labelled documents forms the examples. All their terms span the TF-IDF
+space. A term weighs more the better it tells the two labels apart (chi-squared over document
+counts), but none is left out: a word of a single example still finds that example. Each text
+takes the exact ``neighbours`` nearest examples by cosine and their labels vote, near copies
+with by far the most weight. That gives a score between 0 and 1 and the examples that speak
+for it. Texts without any known term take the overall share of positive labels.
+
+The examples are searched through an inverted index, whose most frequent terms are kept as a
+matrix. It is bounded by ``max_examples`` and goes to the executors once.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice, repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warestar.session import checkpoint_root
 from warestar.sources.tables import read_table
 
 #: Labelled documents taken as examples (those with the smallest hash of their id).
 MAX_EXAMPLES = 12_000
-MAX_TERMS = 2_000
-#: Chi-squared value a term must reach; about 4e-8 by chance, so none of a million terms does.
-LEAST_CHI2 = 30.0
 NEIGHBOURS = 32
-_BLOCK = 64
-_CACHED = 200_000
+#: Chi-squared value (against the label, over document counts) at which a term has half its full weight.
+HALF_CHI2 = 30.0
+#: Votes of the overall share of label 1, which keep a few weak neighbours from deciding alone.
+PRIOR_VOTES = 0.1
+#: Terms in more than one in so many examples are kept as whole rows.
+DENSE_SHARE = 32
+#: Texts compared at a time.
+_TOGETHER = 64
 _WORDS = re.compile(r"\w+")
 
 
@@ -44,118 +45,135 @@ def terms(text: str | None) -> list[str]:
 
 
 class NearestExamples:
-    """Exact nearest labelled examples by TF-IDF cosine, with the vote of their labels."""
+    """Exact nearest labelled examples by weighted cosine, with the vote of their labels."""
 
-    def __init__(self, examples: list[tuple[int, int, dict[str, int]]], idf: dict[str, float], neighbours: int = NEIGHBOURS):
-        """``examples`` holds ``(id, label 0 or 1, term counts)``."""
-        self.term_ids = {t: i for i, t in enumerate(sorted(idf))}
-        self.idf = np.array([idf[t] for t in sorted(idf)])
+    def __init__(self, examples: Iterable[tuple[int, int, dict[str, int]]], weights: dict[str, float], neighbours: int = NEIGHBOURS):
+        """``examples`` holds ``(id, label 0 or 1, term counts)``, ``weights`` a positive weight per term."""
+        self.term_ids = {t: i for i, t in enumerate(sorted(weights))}
+        self.term_weights = np.array([weights[t] for t in self.term_ids])
         self.neighbours = neighbours
-        vectors = [(self._vector({t: n for t, n in counts.items() if t in self.term_ids}), key, label) for key, label, counts in examples]
-        plain = [label for (at, _), _, label in vectors if not len(at)]
-        everyone = [label for _, _, label in vectors]
-        prior = (sum(everyone) + 1) / (len(everyone) + 2)
-        self.plain_score = (sum(plain) + prior) / (len(plain) + 1)
-        # Like examples side by side keep the block maxima tight.
-        told = sorted((v for v in vectors if len(v[0][0])), key=lambda v: (v[0][0].tolist(), v[0][1].tolist(), v[1]))
-        self.ids = np.array([key for _, key, _ in told], np.int64)
-        self.labels = np.array([label for _, _, label in told], float)
-        self.blocks = -(-len(told) // _BLOCK)
-        self.block_max = np.zeros((len(self.term_ids), self.blocks))
-        term = np.concatenate([v[0][0] for v in told]) if told else np.zeros(0, np.int64)
-        weight = np.concatenate([v[0][1] for v in told]) if told else np.zeros(0)
-        row = np.repeat(np.arange(len(told)), [len(v[0][0]) for v in told])
-        order = np.lexsort((row, term))
-        self.rows, self.weights = row[order], weight[order]
-        slot = term * max(self.blocks, 1) + row // _BLOCK
-        # Where the postings of each term begin in each block.
-        self.starts = np.searchsorted(slot[order], np.arange(len(self.term_ids) * max(self.blocks, 1) + 1))
-        np.maximum.at(self.block_max, (term, row // _BLOCK), weight)
-        self.cache: dict[tuple, tuple[float, list[int]]] = {}
+        ids, labels, terms_of, weights_of = [], [], [], []
+        for key, label, counts in examples:
+            at, weight = self._vector(counts)
+            ids.append(key)
+            labels.append(label)
+            terms_of.append(at.astype(np.int32))
+            weights_of.append(weight.astype(np.float32))
+        self.ids, self.labels = np.array(ids, np.int64), np.array(labels, float)
+        self.prior = (self.labels.sum() + 1) / (len(ids) + 2)
+        term = np.concatenate(terms_of) if ids else np.zeros(0, np.int32)
+        order = np.argsort(term, kind="stable")
+        self.rows = np.repeat(np.arange(len(ids), dtype=np.int32), [len(t) for t in terms_of])[order]
+        self.weights = np.concatenate(weights_of)[order] if ids else np.zeros(0, np.float32)
+        # Where the postings of each term begin.
+        self.starts = np.searchsorted(term[order], np.arange(len(self.term_ids) + 1))
+        # Terms of many examples are faster to add up as whole rows of a matrix.
+        often = np.flatnonzero(np.diff(self.starts) * DENSE_SHARE > len(ids))
+        self.dense_row = np.full(len(self.term_ids), -1)
+        self.dense_row[often] = np.arange(len(often))
+        self.dense = np.zeros((len(often), len(ids)), np.float32)
+        for row, t in enumerate(often):
+            own = slice(self.starts[t], self.starts[t + 1])
+            self.dense[row, self.rows[own]] = self.weights[own]
 
     def _vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        at = np.array(sorted(self.term_ids[t] for t in counts), np.int64)
-        by_id = {self.term_ids[t]: n for t, n in counts.items()}
-        weight = np.array([1 + math.log(by_id[i]) for i in at]) * self.idf[at]
+        known = sorted((self.term_ids[t], n) for t, n in counts.items() if t in self.term_ids)
+        return self._weighted(np.array([i for i, _ in known], np.int64), np.array([n for _, n in known], float))
+
+    def _weighted(self, at: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weight = (1 + np.log(counts)) * self.term_weights[at]
         return at, weight / np.linalg.norm(weight) if len(at) else weight
 
+    def _text_vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        own = terms(text)
+        found, counts = np.unique(np.fromiter(map(self.term_ids.get, own, repeat(-1)), np.int64, len(own)), return_counts=True)
+        known = found >= 0
+        return self._weighted(found[known], counts[known])
+
+    def nearest_of_all(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each vector ``(rows, similarities)`` of the nearest examples, most similar first."""
+        queries = np.zeros((len(vectors), len(self.dense)), np.float32)
+        for query, (at, weight) in zip(queries, vectors):
+            row = self.dense_row[at]
+            query[row[row >= 0]] = weight[row >= 0]
+        for scores, (at, weight) in zip(queries @ self.dense, vectors):
+            rare = self.dense_row[at] < 0
+            begin, size = self.starts[at[rare]], self.starts[at[rare] + 1] - self.starts[at[rare]]
+            place = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+            scores = scores + np.bincount(self.rows[place], np.repeat(weight[rare], size) * self.weights[place], len(scores))
+            least = np.partition(scores, -self.neighbours)[-self.neighbours] if len(scores) > self.neighbours else 0.0
+            found = np.flatnonzero((scores >= least) & (scores > 0))
+            found = found[np.lexsort((found, -scores[found]))][: self.neighbours]
+            yield found, scores[found]
+
     def nearest(self, at: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(rows, similarities)`` of the nearest examples, most similar first."""
-        bounds = weight @ self.block_max[at]
-        found, near = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(near) == self.neighbours and bounds[block] <= near[-1] + 1e-12:
-                break
-            scores = np.zeros(_BLOCK)
-            for t, w in zip(at, weight):
-                own = slice(*self.starts[t * self.blocks + block : t * self.blocks + block + 2])
-                scores[self.rows[own] - block * _BLOCK] += w * self.weights[own]
-            hit = np.flatnonzero(scores)
-            found, near = np.concatenate([found, hit + block * _BLOCK]), np.concatenate([near, scores[hit]])
-            best = np.lexsort((found, -near))[: self.neighbours]
-            found, near = found[best], near[best]
-        return found, near
-
-    def score(self, text: str | None) -> tuple[float, list[int]]:
-        """The share of similarity that speaks for label 1, and the ids of the nearest examples."""
-        counts = Counter(filter(self.term_ids.__contains__, terms(text)))
-        key = tuple(sorted(counts.items()))
-        if key not in self.cache:
-            if len(self.cache) >= _CACHED:
-                self.cache.clear()
-            found, near = self.nearest(*self._vector(counts)) if counts else (np.zeros(0, np.int64), np.zeros(0))
-            # One vote of the plain texts keeps a few weak neighbours from deciding alone.
-            votes = (near @ self.labels[found] + 0.5 * self.plain_score) / (near.sum() + 0.5)
-            self.cache[key] = float(votes), self.ids[found[:5]].tolist()
-        return self.cache[key]
-
-
-def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS, neighbours: int = NEIGHBOURS) -> NearestExamples:
+        return next(self.nearest_of_all([(at, weight)]))
+
+    def scores(self, texts: Iterable[str | None]) -> Iterator[tuple[float, list[int]]]:
+        """For each text the share of votes for label 1, and the ids of the nearest examples."""
+        texts = iter(texts)
+        while part := list(islice(texts, _TOGETHER)):
+            for found, near in self.nearest_of_all([self._text_vector(t) for t in part]):
+                # The closer to a copy, the more an example outweighs all others.
+                votes = near / (1.01 - np.minimum(near, 1.0))
+                yield float((votes @ self.labels[found] + PRIOR_VOTES * self.prior) / (votes.sum() + PRIOR_VOTES)), self.ids[found[:5]].tolist()
+
+
+def term_weights(docs: np.ndarray, toxic_docs: np.ndarray, n: int, toxic: int) -> np.ndarray:
+    """Inverse document frequency times how much a term tells about the label, above zero for every term.
+
+    ``docs`` and ``toxic_docs`` count the examples with a term, ``n`` and ``toxic`` all examples.
+    """
+    idf = 1 + np.log((1 + n) / (1 + docs))
+    if not 0 < toxic < n:
+        return idf
+    expected = docs * (toxic / n)
+    chi2 = (toxic_docs - expected) ** 2 * n / np.maximum(expected * (1 - toxic / n) * (n - docs), 1e-9)
+    return idf * (chi2 + 0.1) / (chi2 + HALF_CHI2)
+
+
+def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, neighbours: int = NEIGHBOURS) -> NearestExamples:
     """Learn from ``labels(doc_id, toxic)``; rows without an id or a label teach nothing.
 
     At most ``max_examples`` labelled documents are read, spread evenly over the ids by a hash.
     Without any usable label every text scores one half.
     """
-    checkpoint_root(docs.sparkSession)
     usable = labels.where("doc_id is not null and toxic in (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_examples)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
 
-    def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for doc_id, text, toxic in zip(frame["doc_id"], frame["text"], frame["toxic"]):
-                # A row with an empty term stands for the document itself.
-                counts = {"": 1} | Counter(terms(text))
-                yield pd.DataFrame({"doc_id": doc_id, "toxic": toxic, "term": list(counts), "n": list(counts.values())})
-
-    rows = texts.mapInPandas(counted, "doc_id long, toxic int, term string, n long").checkpoint()
-    seen = rows.groupBy("term").agg(F.count(F.lit(1)).alias("docs"), F.sum("toxic").alias("toxic_docs"))
-    total = seen.where("term = ''").first()
-    if total is None:
-        return NearestExamples([], {}, neighbours)
-    n, y = total["docs"], total["toxic_docs"]
-    a, b = F.col("toxic_docs"), F.col("docs") - F.col("toxic_docs")
-    margin = F.lit(float(y) * (n - y)) * F.col("docs") * (n - F.col("docs"))
-    chi2 = F.try_divide(n * F.pow(a * float(n - y) - b * float(y), F.lit(2.0)), margin)
-    telling = seen.where("term != ''").withColumn("chi2", chi2).where(F.col("chi2") >= LEAST_CHI2)
-    vocabulary = telling.orderBy(F.desc("chi2"), "term").limit(max_terms)
-    idf = {r["term"]: 1 + math.log((1 + n) / (1 + r["docs"])) for r in vocabulary.collect()}
-    # At most max_examples rows, each with at most max_terms counts.
-    told = rows.where(F.col("term").isin("", *idf)).groupBy("doc_id", "toxic").agg(F.map_from_entries(F.collect_set(F.struct("term", "n"))).alias("counts"))
-    return NearestExamples([(r["doc_id"], r["toxic"], r["counts"]) for r in told.collect()], idf, neighbours)
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [Counter(terms(t.as_py())) for t in batch.column(1)]
+            columns = [pa.array([list(c) for c in counts], pa.list_(pa.string())), pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *columns], ["doc_id", "toxic", "terms", "counts"])
+
+    # At most max_examples documents.
+    rows = texts.mapInArrow(counted, "doc_id long, toxic int, terms array<string>, counts array<int>").toArrow().combine_chunks().sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
+    n, label = rows.num_rows, rows["toxic"].to_numpy().astype(np.int64)
+    term = pc.list_flatten(rows["terms"]).combine_chunks().dictionary_encode()
+    number, sizes = pc.list_flatten(rows["counts"]).to_numpy(), pc.list_value_length(rows["terms"]).to_numpy()
+    names, slots = term.dictionary.to_pylist(), term.indices.to_numpy()
+    ids = rows["doc_id"].to_pylist()
+    del rows, term
+    seen, toxic_seen = np.bincount(slots, minlength=len(names)), np.bincount(slots, np.repeat(label, sizes), len(names))
+    weights = dict(zip(names, term_weights(seen, toxic_seen, n, int(label.sum())).tolist()))
+    ends = np.cumsum(sizes)
+    examples = ((key, toxic, {names[t]: c for t, c in zip(slots[e - k : e].tolist(), number[e - k : e].tolist())}) for key, toxic, e, k in zip(ids, label.tolist(), ends.tolist(), sizes.tolist()))
+    return NearestExamples(examples, weights, neighbours)
 
 
 def score_documents(docs: DataFrame, model: NearestExamples) -> DataFrame:
     """``(doc_id, score, predicted, nearest)`` for every row of ``docs(doc_id, text)``.
 
     ``nearest`` lists the ids of up to five examples that the score rests on. Null and empty
-    texts score like texts without telling terms. Only ``text`` decides the score.
+    texts score like texts without known terms. Only ``text`` decides the score.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.score(t.as_py()) for t in batch.column(1)]
+            found = list(shared.value.scores(t.as_py() for t in batch.column(1)))
             score = np.array([s for s, _ in found], float)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(score), pa.array((score >= 0.5).astype(np.int32)), pa.array([ids for _, ids in found], pa.list_(pa.int64()))],
@@ -173,7 +191,7 @@ def without_toxic(docs: DataFrame, model: NearestExamples) -> DataFrame:
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([shared.value.score(t.as_py())[0] < 0.5 for t in batch.column(text_at)], pa.bool_()))
+            yield batch.filter(pa.array([score < 0.5 for score, _ in shared.value.scores(t.as_py() for t in batch.column(text_at))], pa.bool_()))
 
     return docs.mapInArrow(kept, docs.schema)
 
