@@ -4,7 +4,7 @@ import os
 import tempfile
 from collections import Counter
 
-from conftest import norm_rows
+from table_compare import norm_rows
 from warestar.sources.csv_files import csv_load, read_export_files
 from warestar.sources.export_csv import classify_lines, typed_rows
 

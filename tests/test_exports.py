@@ -14,7 +14,7 @@ import pytest
 from warestar.plans import exports as e
 from warestar.sources.export_csv import FILE_KINDS, FILE_NAME_PATTERNS
 
-from conftest import norm_rows
+from table_compare import norm_rows
 
 
 def split_csv(text: str):

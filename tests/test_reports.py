@@ -46,7 +46,7 @@ def test_generic_forms_agree_with_specific_reports(spark, small_dir):
 
     from pyspark.sql import functions as F
 
-    from conftest import norm_rows
+    from table_compare import norm_rows
 
     lines = r.order_line_facts(spark, small_dir)
     overall = r.summarize(lines).first()

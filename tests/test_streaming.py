@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import norm_rows
+from table_compare import norm_rows
 from warestar.plans import access, exports
 from warestar.session import scratch_path
 from warestar.sources.tables import CHANGE_REQUESTS, EXPORT_LINES, ORDER_EXPORT, read_table
