@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from warestar.operators.dedupe import max_by_struct
-from warestar.operators.publish import new_version_id, published_paths, published_tables, write_version
+from warestar.operators.publish import all_published_paths, new_version_id, newest_version, write_version
 from warestar.plans.checks import publish_checked
 from warestar.plans.warehouse import dim_products
 from warestar.session import scratch_path
@@ -126,13 +126,13 @@ def publish_products(spark: SparkSession, products: DataFrame, root: str, accept
     violations keep the version from readers unless ``accept_violations``. Returns the
     version name.
     """
-    current = {r["table_name"] for r in published_tables(spark, root).select("table_name").distinct().collect()}
+    start = newest_version(spark, root)
+    current = all_published_paths(spark, root)
     version = new_version_id()
     renamed = products.where("changed").select("product_id", "product_name").distinct()
     products = products.select("product_id", "category", "subcategory", "product_name")
     written = write_version({"dim_products": products, "renamed_products": renamed}, root, version)
-    paths = {t: published_paths(spark, root, t) for t in current} | written
-    publish_checked(spark, root, version, paths, accept_violations)
+    publish_checked(spark, root, version, current | written, accept_violations, start)
     return version
 
 

@@ -76,14 +76,20 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def publish_checked(
-    spark: SparkSession, root: str, version: str, paths: dict[str, str | list[str]], accept_violations: bool = False
+    spark: SparkSession,
+    root: str,
+    version: str,
+    paths: dict[str, str | list[str]],
+    accept_violations: bool = False,
+    based_on: str | None = None,
 ) -> tuple[DataFrame, bool]:
     """Check the keys of a written version and make it the visible one if they hold.
 
     The violating rows are written beside the tables as ``_violations_pk`` and
     ``_violations_fk``. With ``accept_violations`` a version with violations is published all
     the same, for sources whose faults are known. References are checked once all tables
-    that they name are there. Returns the violations per table and whether readers see the version.
+    that they name are there. ``based_on`` names the version that this one changes, which must
+    still be the newest. Returns the violations per table and whether readers see the version.
     """
     tables = {t: spark.read.parquet(*([p] if isinstance(p, str) else p)) for t, p in paths.items()}
     base = version_path(root, version)
@@ -97,7 +103,7 @@ def publish_checked(
     per_table = reduce(DataFrame.unionByName, found).groupBy("table_name").agg(F.count(F.lit(1)).alias("key_violations"))
     visible = accept_violations or per_table.isEmpty()
     if visible:
-        mark_complete(spark, root, version, paths)
+        mark_complete(spark, root, version, paths, based_on)
     return per_table, visible
 
 
@@ -111,7 +117,9 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = build(spark, data_dir, with_customers=True, shared=True)
     columns = referenced_columns()
     # Read several times, as child and as parent: their keys are kept so that no read rebuilds a table.
-    return foreign_key_violations({t: df.select(*columns[t]).checkpoint() for t, df in warehouse_tables(wh, list(columns)).items()})
+    # No reference names a fact row, so the fact stays without numbers.
+    tables = warehouse_tables(wh, [t for t in columns if t != "fact_order_sales"]) | {"fact_order_sales": wh.fact_rows()}
+    return foreign_key_violations({t: df.select(*columns[t]).checkpoint() for t, df in tables.items()})
 
 
 def reconcile_return_flag(spark: SparkSession, data_dir: str) -> DataFrame:
