@@ -5,6 +5,7 @@ import tempfile
 from collections import Counter
 
 from table_compare import norm_rows
+from warestar.plans.exports import load_large_file
 from warestar.sources.csv_files import csv_load, read_export_files
 from warestar.sources.export_csv import classify_lines, typed_rows
 
@@ -48,3 +49,28 @@ def test_splittable_loader(spark):
     assert sorted(r.row_id for r in accepted.collect()) == [1, 2]
     assert sorted((r.reject_reason,) for r in rejected.collect()) == [("bad_value",), ("bad_value",)]
     assert norm_rows([accepted.orderBy("row_id").first()])[0][16] == "Cover, Blue"
+
+
+def test_line_numbers_do_not_depend_on_the_splits(spark):
+    """A file cut into one or many splits, with lines of any length, gives the same numbers."""
+    root = tempfile.mkdtemp(prefix="warestar-csv-")
+    bodies = [GOOD_1, "", GOOD_2 + "\r", HEADER, BAD_QTY, SHORT, "x" * 3000, GOOD_1.replace("Cover, Blue", "open quote")[:-1] + '"', BAD_DATE]
+    text = "\n".join([HEADER, *(bodies * 7)])
+    write_files(root, {"big/any_name.csv": text + "\n", "big/second.csv": HEADER + "\n" + GOOD_2})
+    want = [(name, i, line) for name, body in (("any_name.csv", text), ("second.csv", HEADER + "\n" + GOOD_2)) for i, line in enumerate(body.split("\n"), 1)]
+    settings = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before, loaded = [spark.conf.get(s) for s in settings], []
+    try:
+        for size in ("128MB", "700b", "64b"):
+            for s in settings:
+                spark.conf.set(s, size)
+            lines = read_export_files(spark, os.path.join(root, "big")).collect()
+            assert sorted((r.file_name.rsplit("/", 1)[1], r.line_no, r.line) for r in lines) == sorted(want)
+            loaded.append(Counter(load_large_file(spark, os.path.join(root, "big", "any_name.csv"), "orders").collect()))
+    finally:
+        for s, value in zip(settings, before):
+            spark.conf.set(s, value)
+    assert loaded[0] == loaded[1] == loaded[2]
+    reasons = Counter(r.reason for r in loaded[0])
+    assert reasons == Counter({None: 14, "bad_value": 21, "field_count": 14})
+    assert {r.line_no % 9 for r in loaded[0] if r.reason is None} == {2, 4} and all(r.line is None for r in loaded[0] if r.reason is None)

@@ -14,9 +14,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from warestar.functions.money import safe_ratio
 from warestar.operators.dedupe import unique_lines
 from warestar.plans.reports import returned_orders
 from warestar.sources.tables import table_reader
@@ -133,3 +134,36 @@ def monthly_sales_forecast(spark: SparkSession, data_dir: str, horizon: int = 6)
     """Next months' sales per category from the monthly history."""
     monthly = monthly_category_sales(table_reader(spark, data_dir)("order_export"))
     return forecast_monthly_sales(monthly, horizon)
+
+
+def held_out_months(order_export: DataFrame, months: int = 6) -> DataFrame:
+    """Forecasts of the last ``months`` months, learned from the lines before them, beside the actual sales.
+
+    A row per category and held-out month: category, month_start, actual_sales, forecast_sales, and
+    category_error, the category's absolute errors as a share of its sales. Months without sales
+    count as zero; a category that first sold in the held-out months is forecast as zero.
+    """
+    lines = unique_lines(order_export, ["category", "order_date", "sales"]).where("order_date is not null")
+    month = F.trunc("order_date", "month")
+    sales = lines.groupBy("category", month.alias("month_start")).agg(F.sum("sales").alias("sales"))
+    # A row per category and month, which the calendar bounds.
+    span = lines.agg(F.max(month).alias("last")).select("last", F.add_months("last", 1 - months).alias("cut"))
+    firsts = sales.groupBy("category").agg(F.min("month_start").alias("first")).crossJoin(F.broadcast(span))
+    calendar = firsts.select("category", "cut", F.explode(F.sequence(F.least("first", "cut"), F.col("last"), F.expr("interval 1 month"))).alias("month_start"))
+    known = sales.select(F.col("category").alias("_c"), F.col("month_start").alias("_m"), "sales")
+    filled = calendar.join(known, F.col("category").eqNullSafe(F.col("_c")) & (F.col("month_start") == F.col("_m")), "left")
+    filled = filled.select("category", "month_start", "cut", F.coalesce("sales", F.lit(0)).cast("decimal(29,4)").alias("actual_sales"))
+
+    history = filled.where("month_start < cut").select("category", "month_start", F.col("actual_sales").cast("double").alias("total_sales"))
+    forecast = forecast_monthly_sales(history, months).select(F.col("category").alias("_c"), F.col("month_start").alias("_m"), "forecast_sales")
+    rows = filled.where("month_start >= cut").join(forecast, F.col("category").eqNullSafe(F.col("_c")) & (F.col("month_start") == F.col("_m")), "left")
+    rows = rows.select("category", "month_start", "actual_sales", F.coalesce("forecast_sales", F.lit(0.0)).alias("forecast_sales"))
+    own = Window.partitionBy("category")
+    actual = F.col("actual_sales").cast("double")
+    error = safe_ratio(F.sum(F.abs(F.col("forecast_sales") - actual)).over(own), F.sum(F.abs(actual)).over(own))
+    return rows.withColumn("category_error", error)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the monthly sales forecast is off, per category, on the last six months."""
+    return held_out_months(table_reader(spark, data_dir)("order_export"))

@@ -154,3 +154,31 @@ SELECT month_start, new_customers,
        sum(new_customers) OVER (ORDER BY month_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total_customers
 FROM m
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (SELECT DISTINCT order_id, product_id FROM order_export WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+holding AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY 1)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS order_count,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM order_export) / (CAST(any_value(ha.n) AS DOUBLE) * any_value(hb.n)) AS lift
+FROM baskets a JOIN baskets b ON b.order_id = a.order_id AND a.product_id < b.product_id
+JOIN holding ha ON ha.product_id = a.product_id JOIN holding hb ON hb.product_id = b.product_id
+GROUP BY 1, 2
+"""
+
+CUSTOMER_VERSION_HISTORY_SQL = """
+WITH lines AS (SELECT DISTINCT row_id, customer_id, order_date, customer_name, segment, sales FROM order_export),
+days AS (
+    SELECT l.*, (SELECT sum(s.sales) FROM lines s WHERE s.customer_id = l.customer_id AND s.order_date = l.order_date) AS day_sales
+    FROM lines l QUALIFY row_number() OVER (PARTITION BY customer_id, order_date ORDER BY row_id DESC) = 1
+),
+marked AS (
+    SELECT *, CASE WHEN row_number() OVER w > 1 AND lag(customer_name) OVER w IS NOT DISTINCT FROM customer_name
+                    AND lag(segment) OVER w IS NOT DISTINCT FROM segment THEN 0 ELSE 1 END AS opens
+    FROM days WINDOW w AS (PARTITION BY customer_id ORDER BY order_date)
+),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY customer_id ORDER BY order_date) AS version FROM marked)
+SELECT customer_id, min(order_date) AS valid_from,
+       CAST(lead(min(order_date)) OVER (PARTITION BY customer_id ORDER BY version) - INTERVAL 1 DAY AS DATE) AS valid_to,
+       any_value(customer_name) AS customer_name, any_value(segment) AS segment, sum(day_sales) AS total_sales
+FROM numbered GROUP BY customer_id, version
+"""

@@ -4,39 +4,45 @@ Two routes, with the same conversion and width rules as :mod:`warestar.sources.e
 
 * :func:`read_export_files` turns files into export-line rows (file_name, line_no, line), so
   the line-level parser gives exact line numbers, header handling per file and the reject
-  report. Each file is read whole by one task, which suits the monthly export files.
-* :func:`csv_load` reads with Spark's splittable CSV reader and a declared all-text schema,
-  then converts and width-checks the fields. It scales to single files of any size, at the
-  cost of line numbers; rows the reader cannot split are rejected through the
-  corrupt-record column.
+  report. A large file is read in splits by many tasks.
+* :func:`csv_load` reads with Spark's CSV reader and a declared all-text schema, then converts
+  and width-checks the fields. It reads the input once, at the cost of line numbers; rows the
+  reader cannot split are rejected through the corrupt-record column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from warestar.session import scratch_path
 from warestar.sources.export_csv import FILE_KINDS, convert
 
 CORRUPT = "_corrupt_record"
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Files under ``path`` as (line_id, file_name, line_no, line) rows, one per physical line."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value")
-    )
-    # A final newline ends the last line; it does not start an extra empty one.
-    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
-    numbered = F.transform(F.split(body, "\n"), lambda line, i: F.struct((i + 1).alias("line_no"), line.alias("line")))
-    lines = files.select("file_name", F.explode(numbered).alias("l"))
-    return lines.select(
-        F.xxhash64("file_name", "l.line_no").alias("line_id"),
-        "file_name",
-        F.col("l.line_no").cast("int").alias("line_no"),
-        F.col("l.line").alias("line"),
-    )
+    """Files under ``path`` as (line_id, file_name, line_no, line) rows, one per physical line.
+
+    A line feed ends a line, also inside quotes. However Spark cuts a file, a line's number is the
+    number of lines in the splits before its own plus its place there. The lines are written once
+    with their split, since a second read might cut the files elsewhere.
+    """
+    held = scratch_path(spark, "file-lines")
+    spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    ).write.parquet(held)
+    lines = spark.read.parquet(held)
+    # One row per split. A split lies in one task, so its places follow each other.
+    splits = lines.groupBy("file_name", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file_name", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    numbered = lines.join(starts, ["file_name", "split"]).withColumn("line_no", F.col("place") + F.col("shift"))
+    return numbered.select(F.xxhash64("file_name", "line_no").alias("line_id"), "file_name", "line_no", "line")
 
 
 def text_schema(kind: str) -> T.StructType:
