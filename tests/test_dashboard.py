@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from table_compare import norm_rows
 from warestar.operators.publish import read_published
-from warestar.plans import dashboard, migrate
+from warestar.plans import dashboard, migrate, reports
 from warestar.plans.dashboard_sql import DASHBOARD_SALES_SHEET_SQL, WAREHOUSE_SALES_CUBE_SQL
 from warestar.session import scratch_path
 
@@ -27,6 +27,12 @@ def test_published_version_is_enough(spark, odd_dir):
     totals = [F.count(F.lit(1)), F.sum("sales")]
     assert sheet.agg(*totals).first() == fact.agg(*totals).first()
     cube = dashboard.warehouse_sales_cube(spark, None, root)
+    whole = cube.where("grouped_by = ''").first()
+    lines = dashboard.sheet_lines(sheet)
+    summary = reports.summarize(lines).first()
+    assert (summary.total_sales, summary.total_profit, summary.order_count) == (whole.total_sales, whole.total_profit, whole.order_count)
+    ranked = reports.sales_performance(lines, ["region"]).orderBy("sales_rank").collect()
+    assert [r.sales_rank for r in ranked] == list(range(1, len(ranked) + 1)) and len(ranked) == cube.where("grouped_by = 'region'").count()
     assert Counter(norm_rows(cube.collect())) == Counter(norm_rows(dashboard.warehouse_sales_cube(spark, odd_dir).collect()))
     per_subset = cube.groupBy("grouped_by").agg(F.sum("total_sales"), F.sum("order_count"), F.sum("returned_orders")).collect()
     assert len(per_subset) == 16 and len({tuple(r)[1:] for r in per_subset}) == 1

@@ -1,6 +1,7 @@
 """Sales reports against their plain-SQL statements."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from warestar.plans import reports as r
 from warestar.plans import reports_sql as q
@@ -44,8 +45,6 @@ def test_region_totals_add_up(spark, small_dir):
 def test_generic_forms_agree_with_specific_reports(spark, small_dir):
     from collections import Counter
 
-    from pyspark.sql import functions as F
-
     from table_compare import norm_rows
 
     lines = r.order_line_facts(spark, small_dir)
@@ -70,3 +69,8 @@ def test_trends_read_the_lines_once(spark, small_dir):
         df = job(spark, small_dir)
         df.collect()
         assert df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("FileScan parquet") == 1
+
+
+def test_summary_of_no_rows(spark, small_dir):
+    summary = r.summarize(r.order_line_facts(spark, small_dir), where=F.col("region") == "Nowhere").first()
+    assert summary.line_count == 0 and summary.return_rate is None and summary.margin is None

@@ -11,7 +11,7 @@ from warestar.session import scratch_path
 from warestar.sources.tables import CHANGE_REQUESTS, EXPORT_LINES, ORDER_EXPORT, read_table
 from warestar.streaming.access_audit import read_audit, start_audit
 from warestar.streaming.monthly_sales import monthly_totals, read_monthly_totals, start_monthly_totals
-from warestar.streaming.order_files import read_loaded_orders, read_quarantine, start_order_files
+from warestar.streaming.order_files import load_batch, read_loaded_orders, read_quarantine, start_order_files
 
 
 def run_in_two_deliveries(spark, df, schema, split_col, start, base):
@@ -62,3 +62,14 @@ def test_order_file_stream_equals_batch(spark, small_dir):
     assert Counter(norm_rows(got.collect())) == Counter(norm_rows(want.collect()))
     rejects = read_quarantine(spark, f"{base}/out")
     assert Counter(norm_rows(rejects.collect())) == Counter(norm_rows(exports.csv_reject_report(spark, small_dir).collect()))
+
+
+def test_unreadable_file_log_stops_the_load(spark, tmp_path):
+    """A damaged log (made up for the test) is no sign that nothing was loaded."""
+    log = tmp_path / "_file_log"
+    log.mkdir()
+    (log / "part-0.parquet").write_text("not a Parquet file")
+    lines = spark.createDataFrame([(1, "b/orders_2017_01.csv", 1, "header")], "line_id long, file_name string, line_no int, line string")
+    with pytest.raises(Exception):
+        load_batch(lines, str(tmp_path))
+    assert not (tmp_path / "orders").exists()

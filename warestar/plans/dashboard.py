@@ -54,6 +54,11 @@ def sales_sheet(tables: dict[str, DataFrame], columns: Sequence[str] = SHEET) ->
     return sheet.select(*columns)
 
 
+def sheet_lines(sheet: DataFrame) -> DataFrame:
+    """The sheet as order lines for the generic reports: summaries, rankings and trends of the warehouse."""
+    return sheet.withColumn("is_returned", F.coalesce(F.col("is_returned") != "No", F.lit(False)))
+
+
 def sales_cube(sheet: DataFrame) -> DataFrame:
     """Totals for every subset of order year, region, category and segment.
 

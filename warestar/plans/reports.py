@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from warestar.functions.money import safe_ratio, whole_percent
 from warestar.operators.dedupe import unique_lines
+from warestar.operators.sequence import sequence_key
 from warestar.sources.tables import read_table, table_reader
 
 
@@ -41,10 +42,8 @@ def _margin() -> Column:
 
 
 def _return_rate() -> Column:
-    return (
-        F.countDistinct(F.when(F.col("is_returned"), F.col("order_id"))).cast("double")
-        / F.countDistinct("order_id").cast("double")
-    ).alias("return_rate")
+    returned = F.countDistinct(F.when(F.col("is_returned"), F.col("order_id")))
+    return safe_ratio(returned, F.countDistinct("order_id")).alias("return_rate")
 
 
 def _growth_pct(current: Column, previous: Column) -> Column:
@@ -336,7 +335,7 @@ def summarize(lines: DataFrame, by: list[str] | None = None, where: Column | Non
     columns and under a filter (for example ``F.col("region") == "West"``).
 
     ``lines`` are order lines with each row ID once and an ``is_returned`` flag, as given by
-    :func:`order_line_facts`.
+    :func:`order_line_facts`, or by :func:`warestar.plans.dashboard.sheet_lines` from the warehouse.
     """
     rows = lines.where(where) if where is not None else lines
     grouped = rows.groupBy(*(by or []))
@@ -354,10 +353,10 @@ def sales_performance(lines: DataFrame, by: list[str], top_n: int | None = None)
     """The summary per ``by`` group, best-selling first; ``top_n`` keeps the first n groups."""
     summary = summarize(lines, by)
     order = [F.col("total_sales").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in by]]
-    ranked = summary.orderBy(*order)
-    if top_n is not None:
-        ranked = ranked.limit(top_n)
-    return ranked.withColumn("sales_rank", F.row_number().over(Window.orderBy(*order)))
+    if top_n is None:
+        return sequence_key(summary, order, "sales_rank", 1)
+    top = summary.orderBy(*order).limit(top_n)
+    return top.withColumn("sales_rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def sales_trend(lines: DataFrame, grain: str = "month", by: list[str] | None = None) -> DataFrame:

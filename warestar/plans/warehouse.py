@@ -30,6 +30,7 @@ from warestar.functions.keys import guid_key
 from warestar.functions.money import round_money, whole_percent
 from warestar.functions.text import split_name
 from warestar.operators.dedupe import max_by_struct
+from warestar.operators.free_ids import free_ids
 from warestar.operators.sequence import sequence_key
 from warestar.operators.updates import patch_by_key
 from warestar.sources.tables import read_table, table_reader
@@ -105,20 +106,6 @@ def rank_product_tuples(tuples: DataFrame) -> DataFrame:
     return ranked.withColumn("repaired_id", repaired_product_id(F.col("product_id"), F.col("id_rank")))
 
 
-def mark_first_tuple(tuples: DataFrame, key: str, order: list[str], flag: str) -> DataFrame:
-    """Mark the tuple that sorts first (nulls first) among the tuples sharing ``key``.
-
-    The first tuple is found with a min over a struct, a partial aggregate, so a key shared by
-    a huge number of tuples still collapses map-side instead of landing in one window task.
-    """
-    first = tuples.groupBy(F.col(key).alias("_fk")).agg(F.min(F.struct(*order)).alias("_first"))
-    joined = tuples.join(first, F.col(key) == F.col("_fk"), "inner")
-    same = F.lit(True)
-    for c in order:
-        same = same & F.col(c).eqNullSafe(F.col(f"_first.{c}"))
-    return joined.withColumn(flag, same).drop("_fk", "_first")
-
-
 def first_per_name(tuples: DataFrame) -> DataFrame:
     """The first tuple of each product name (by ID, category, subcategory, nulls first).
 
@@ -129,8 +116,8 @@ def first_per_name(tuples: DataFrame) -> DataFrame:
     return tuples.withColumn("_rn", F.row_number().over(by_name)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def dim_products(order_export: DataFrame) -> DataFrame:
-    """One row per product name; repeated IDs repaired before the name filter.
+def named_products(order_export: DataFrame) -> DataFrame:
+    """One row per product name, with its exported ID and ``id_rank``: 1 for the first tuple of that ID.
 
     Only two facts per tuple matter here: whether it is the first tuple of its product ID
     (ordered by name, category, subcategory) and whether it is the first of its product name
@@ -147,8 +134,25 @@ def dim_products(order_export: DataFrame) -> DataFrame:
         & F.col("subcategory").eqNullSafe(F.col("_first.subcategory"))
     )
     id_rank = F.when(is_first, F.lit(1)).otherwise(F.lit(2))
-    return kept.select(
-        repaired_product_id(F.col("product_id"), id_rank).alias("product_id"), "category", "subcategory", "product_name"
+    return kept.select("product_id", "category", "subcategory", "product_name", id_rank.alias("id_rank"))
+
+
+def dim_products(order_export: DataFrame) -> DataFrame:
+    """One row per product name; repeated IDs repaired before the name filter."""
+    repaired = repaired_product_id(F.col("product_id"), F.col("id_rank"))
+    return named_products(order_export).select(repaired.alias("product_id"), "category", "subcategory", "product_name")
+
+
+def uniquely_named_products(order_export: DataFrame) -> DataFrame:
+    """The product dimension with an ID of its own for every product.
+
+    The first product of an exported ID keeps it. Others get its first seven characters and free
+    digits, where the offset rule can give an ID that is taken, or none.
+    """
+    products = named_products(order_export).withColumn("prefix", F.substring("product_id", 1, 7))
+    new = free_ids(products.where("id_rank > 1"), "product_name", "prefix", order_export.select("product_id"))
+    return products.join(new, "product_name", "left").select(
+        F.coalesce("new_id", "product_id").alias("product_id"), F.col("product_id").alias("exported_id"), "category", "subcategory", "product_name"
     )
 
 
@@ -439,6 +443,11 @@ def build_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return dim_products(read_table(spark, data_dir, "order_export"))
 
 
+def assign_unique_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product dimension in which no two products share an ID, with the ID each was exported under."""
+    return uniquely_named_products(read_table(spark, data_dir, "order_export"))
+
+
 def repair_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct product tuple with its ranks and repaired ID, before the name filter."""
     ranked = rank_product_tuples(product_tuples(read_table(spark, data_dir, "order_export")))

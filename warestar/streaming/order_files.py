@@ -26,7 +26,10 @@ FILE_LOG_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.St
 def _loaded_files(spark: SparkSession, output_path: str) -> DataFrame:
     try:
         return spark.read.schema(FILE_LOG_SCHEMA).parquet(f"{output_path}/{FILE_LOG}")
-    except AnalysisException:
+    except AnalysisException as error:
+        # Any other error must stop the load: without the log it would take all files again.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], FILE_LOG_SCHEMA)
 
 
@@ -60,7 +63,9 @@ def _committed(spark: SparkSession, output_path: str, table: str) -> DataFrame:
     attempts = _loaded_files(spark, output_path).select("attempt").distinct()
     try:
         rows = spark.read.parquet(f"{output_path}/{table}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return rows.join(attempts, "attempt", "left_semi").drop("attempt")
 
