@@ -103,3 +103,28 @@ def test_copies_of_test_items_are_found(spark, text_rows):
     assert kept.schema == df.schema and kept.count() == len(docs) - len(want)
     assert decontaminate.find_benchmark_passages(df, benchmark.limit(0)).collect() == []
     assert decontaminate.without_benchmark_passages(df, benchmark.where(F.lit(False))).count() == len(docs)
+
+
+def test_search_equals_whole_alignment():
+    """Made-up items with repeated phrases, edited and partial copies: as good as aligning everything."""
+    rng = random.Random(12)
+    new = lambda n: [f"n{rng.randrange(10**9)}" for _ in range(n)]
+    items = []
+    for i in range(30):
+        item = new(40 if i % 3 else 300)
+        item[30:33] = item[:3]
+        items.append(item)
+    docs = []
+    for item in items:
+        docs.append(new(50) + [w if j % 3 != 2 or j > 30 else new(1)[0] for j, w in enumerate(item)] + new(30))
+        docs += [new(20) + item[at : at + size] + new(20) for at, size in ((5, 20), (0, 26), (100, 150), (30, 49), (30, 50))]
+        docs.append(new(9) + item[20:] + new(90) + item[:20])
+    block = decontaminate.TestItems([(i, " ".join(item)) for i, item in enumerate(items)])
+    for doc in docs:
+        got = {key: round(score, 9) for key, score, _ in block.passages(" ".join(doc))}
+        ids, want = block.ids(" ".join(doc)), {}
+        for i, item in enumerate(block.items):
+            best = decontaminate.align(item, ids)[0]
+            if best >= min(0.6 * 2 * len(item), 100):
+                want[i] = round(best / (2 * len(item)), 9)
+        assert got == want

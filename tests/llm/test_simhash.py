@@ -75,3 +75,10 @@ def test_rows_with_repeated_or_missing_ids_are_told_apart(spark):
 
 def test_empty_table(spark):
     assert simhash.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_copies_of_a_fingerprint_stay_few():
+    """Up to some ten million fingerprints need 11 region bits; far more of both add few copies."""
+    assert [len(simhash.reached_regions(bits, 4)) for bits in (6, 11, 16)] == [22, 67, 137]
+    variants = 14_000_000 * len(simhash._flips(2))
+    assert (variants // simhash.VARIANTS_PER_REGION).bit_length() == 11

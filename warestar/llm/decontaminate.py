@@ -29,6 +29,8 @@ SEED_WORDS = 3
 BLOCK_ITEMS = 20_000
 #: Share of an item's best possible alignment score from which a document counts as holding it.
 LEAST_SCORE = 0.6
+#: Words of an unchanged passage that count as a copy, however long the whole item is.
+LONG_PASSAGE = 50
 #: A seed is rare up to this share of all words, or up to four times its item's median count.
 RARE_SHARE = 1e-6
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -101,24 +103,31 @@ class TestItems:
     def passages(self, text: str | None) -> list[tuple[int, float, int]]:
         """``(item key, score, last word)`` for each item that the text holds."""
         ids = self.ids(text)
-        spans = defaultdict(list)
+        windows = defaultdict(list)
         for at, slot in zip(*(x.tolist() for x in self.hits(ids))):
             for i, offset in self.places[slot]:
                 size = len(self.items[i])
-                begin, end = at - offset - size // 2, at - offset + size + size // 2
-                if spans[i] and begin <= spans[i][-1][1]:
-                    spans[i][-1][1] = max(end, spans[i][-1][1])
-                else:
-                    spans[i].append([begin, end])
+                windows[i].append((max(at - offset - size // 2, 0), at - offset + size + size // 2))
         found = []
-        for i, parts in spans.items():
+        for i, parts in windows.items():
             most = MATCH * len(self.items[i])
-            score, last = max((s, max(a, 0) + e) for a, b in parts for s, e in [align(self.items[i], ids[max(a, 0) : b])])
-            if score >= LEAST_SCORE * most:
+            score, last = max((s, begin + e) for begin, end in _joined(parts) for s, e in [align(self.items[i], ids[begin:end])])
+            if score >= min(LEAST_SCORE * most, MATCH * LONG_PASSAGE):
                 found.append((self.keys[i], score / most, last))
         return found
 
 
+def _joined(windows: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The windows with those that touch or overlap made one."""
+    joined: list[tuple[int, int]] = []
+    for begin, end in sorted(windows):
+        if joined and begin <= joined[-1][1]:
+            joined[-1] = joined[-1][0], max(end, joined[-1][1])
+        else:
+            joined.append((begin, end))
+    return joined
+
+
 def _count_seeds(docs: DataFrame, block: TestItems) -> tuple[np.ndarray, int]:
     """How often each seed occurs in all texts, and the number of words in them."""
     shared = docs.sparkSession.sparkContext.broadcast(block)
@@ -158,7 +167,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``score`` is the share of the best possible alignment score (1: a whole, unchanged copy)
     and ``last_word`` the number of words up to the end of the passage. Documents that hold no
     test item have no row. Null and empty texts, and test items of fewer than three words,
-    match nothing; repeated rows are reported as often as they occur.
+    match nothing. A part of a long item counts from :data:`LONG_PASSAGE` words. Repeated rows are reported as often as they occur.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id long, item_id long, score double, last_word long"

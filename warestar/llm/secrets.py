@@ -76,10 +76,58 @@ def is_private_key(raw: bytes) -> bool:
     if not inner or len(inner) < 3 or inner[0] not in ((2, b"\x00"), (2, b"\x01")):
         return False
     tags = [tag for tag, _ in inner[1:]]
-    rsa = len(tags) >= 8 and set(tags[:8]) == {2}
+    numbers = len(tags) >= 8 and set(tags[:8]) == {2} or tags == [2] * 5
     wrapped = tags[:2] == [0x30, 4] and _elements(inner[1][1]) is not None
     curve = tags[0] == 4 and tags[1] in (0xA0, 0xA1)
-    return rsa or wrapped or curve
+    return numbers or wrapped or curve
+
+
+def key_size(raw: bytes) -> int:
+    """How many bytes the key that begins ``raw`` takes by its own lengths; 0 if none can begin so."""
+    if raw.startswith(_OPENSSH):
+        # Three texts, the number of keys, their public halves and one private block.
+        at, left = len(_OPENSSH), 3
+        while left and at + 4 <= len(raw):
+            at, left = at + 4 + int.from_bytes(raw[at : at + 4], "big"), left - 1
+        left = int.from_bytes(raw[at : at + 4], "big") + 1 if at + 4 <= len(raw) else 0
+        at += 4
+        while left and at + 4 <= len(raw):
+            at, left = at + 4 + int.from_bytes(raw[at : at + 4], "big"), left - 1
+        return 0 if left else at
+    if len(raw) < 6 or raw[0] != 0x30:
+        return 0
+    wide = max(raw[1] - 0x80, 0)
+    return 2 + wide + int.from_bytes(raw[2 : 2 + wide], "big") if wide else 2 + raw[1]
+
+
+def _key_end(text: str, at: int, end: int) -> int | None:
+    """Where the base64 key that begins at ``at`` ends, if there is one before ``end``."""
+    openssh = text.startswith("b3BlbnNzaC1r", at)
+    if not openssh and not 0 < key_size(_from_base64(text[at : at + 8])) <= end - at:
+        return None
+    lines = text[at:end].splitlines(keepends=True)
+    letters = "".join(line.rstrip("\r\n=") for line in lines)
+    size = key_size(_from_base64(letters[: len(letters) // 4 * 4] if openssh else letters[:8]))
+    left = -(-size * 4 // 3)
+    if not 0 < left <= len(letters) or not is_private_key(_from_base64(letters[:left])):
+        return None
+    for line in lines:
+        own = len(line.rstrip("\r\n="))
+        if left <= own:
+            # The key has to end with its line, but for the padding.
+            return at + len(line.rstrip("\r\n")) if left == own else None
+        left, at = left - own, at + len(line)
+    return None
+
+
+def _encoded_keys(text: str) -> Iterator[Span]:
+    """Base64 keys. A key ends where its own lengths say, whatever base64 lines follow it."""
+    for m in _ENCODED.finditer(text):
+        at, end = m.span()
+        while at < end:
+            if stop := _key_end(text, at, end):
+                yield "private_key", at, stop
+            at = text.find("\n", stop or at, end) + 1 or end
 
 
 def _from_base64(text: str) -> bytes:
@@ -104,8 +152,8 @@ def confirmed_spans(text: str) -> list[Span]:
     # Every JSON object begins with a brace, which base64 writes as "ey" or "ew".
     if "ey" in text or "ew" in text:
         spans += [("signed_token", *m.span()) for m in _SIGNED.finditer(text) if m[1][:2] in ("ey", "ew") and is_signed_token(m[1], m[2])]
-    for pattern, decode in ((_ENCODED, lambda s: _from_base64("".join(s.split()).rstrip("="))), (_LONG_HEX, bytes.fromhex)):
-        spans += [("private_key", *m.span()) for m in pattern.finditer(text) if is_private_key(decode(m[0]))]
+    spans += _encoded_keys(text)
+    spans += [("private_key", *m.span()) for m in _LONG_HEX.finditer(text) if is_private_key(bytes.fromhex(m[0]))]
     return spans
 
 

@@ -3,9 +3,10 @@
 Two fingerprints at most ``max_bits`` apart share a value that lies within ``max_bits / 2`` of
 both, so every fingerprint stands for all its variants within that half radius and the pairs
 are those that meet in a variant. Sending each variant as a row would cost thousands of rows
-a fingerprint. Instead the 64-bit space is cut into regions by a linear parity map: the
-bit flips that lead from a fingerprint into a given region are known in advance, so the
-fingerprint itself travels once per region and the task of the region lists its variants.
+a fingerprint. Instead the 64 bits are dealt into groups, and the parities of the groups name the
+region of a variant. A flipped bit changes one parity, so the variants of a fingerprint lie in few
+regions, however many there are. The fingerprint itself travels once to each of these, and the
+task of a region lists the variants that belong there.
 
 Fingerprints that meet in one variant are all within ``max_bits`` of each other. They are
 linked in a chain rather than pairwise, and each region returns only a spanning forest, so a
@@ -80,12 +81,11 @@ def _flips(radius: int) -> np.ndarray:
 
 
 def _parity_tables(bits: int) -> np.ndarray:
-    """Lookup tables, one per byte, of a linear map from 64 bits to ``bits`` bits."""
-    columns = np.array([xxhash.xxh64_intdigest(bytes([i]), bits) % ((1 << bits) - 1) + 1 for i in range(64)], np.int64)
+    """Lookup tables, one per byte, of the parities of ``bits`` groups of bits."""
     values = np.arange(256)
     tables = np.zeros((8, 256), np.int64)
     for i in range(64):
-        tables[i // 8] ^= np.where(values >> (i % 8) & 1, columns[i], 0)
+        tables[i // 8] ^= (values >> (i % 8) & 1) << i % bits
     return tables
 
 
@@ -96,6 +96,11 @@ def _region_of(values: np.ndarray, tables: np.ndarray) -> np.ndarray:
     return out
 
 
+def reached_regions(region_bits: int, max_bits: int) -> np.ndarray:
+    """By how much the regions of a fingerprint's variants differ from its own; each is sent one copy."""
+    return np.unique(_region_of(_flips(max_bits // 2), _parity_tables(region_bits)))
+
+
 def region_links(region: int, prints: np.ndarray, max_bits: int, region_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links ``(index, index of its root)`` between distinct fingerprints that meet in a region."""
     tables, flips = _parity_tables(region_bits), _flips(max_bits // 2)
@@ -132,8 +137,7 @@ def _linked(distinct: DataFrame, max_bits: int) -> DataFrame:
         node, root = region_links(key[0], bits, max_bits, region_bits)
         return pd.DataFrame({"src": ids[node], "dst": ids[root]})
 
-    tables = _parity_tables(region_bits)
-    reach = np.unique(_region_of(_flips(max_bits // 2), tables))
+    tables, reach = _parity_tables(region_bits), reached_regions(region_bits, max_bits)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
