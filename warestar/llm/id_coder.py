@@ -110,13 +110,16 @@ class _Writer:
         unit = self.width >> 32
         self.low += unit * start
         self.width = unit * size
-        over = np.flatnonzero(self.low >> _TOP)
-        self.digits[over, self.used[over] - 1] += 1
-        self.low[over] &= (1 << _TOP) - 1
+        self._carry()
         while len(narrow := np.flatnonzero(self.width < 1 << _LOW)):
             self._shift(narrow)
             self.width[narrow] <<= 16
 
+    def _carry(self) -> None:
+        over = np.flatnonzero(self.low >> _TOP)
+        self.digits[over, self.used[over] - 1] += 1
+        self.low[over] &= (1 << _TOP) - 1
+
     def _shift(self, lanes: np.ndarray) -> None:
         low = self.low.take(lanes)
         self.digits[lanes, self.used[lanes]] = low >> _LOW
@@ -124,7 +127,10 @@ class _Writer:
         self.low[lanes] = (low << 16) & ((1 << _TOP) - 1)
 
     def finish(self) -> bytes:
-        for _ in range(4):
+        # Two digits name a place inside any range, whatever digits the reader finds behind them.
+        self.low += (1 << _TOP - 32) - 1
+        self._carry()
+        for _ in range(2):
             self._shift(np.arange(len(self.low)))
         for at in range(self.used.max() - 1, 0, -1):
             self.digits[:, at - 1] += self.digits[:, at] >> 16
@@ -138,7 +144,8 @@ class _Reader:
 
     def __init__(self, raw: bytes, lanes: int):
         used = np.frombuffer(raw, "<u4", lanes).astype(np.int64)
-        self.digits = np.frombuffer(raw, "<u2", offset=4 * lanes).astype(np.uint64)
+        # The last lane reads two digits more than it has.
+        self.digits = np.append(np.frombuffer(raw, "<u2", offset=4 * lanes).astype(np.uint64), np.zeros(2, np.uint64))
         self.at = np.cumsum(used) - used
         self.width = np.full(lanes, (1 << _TOP) - 1, np.int64)
         self.code = np.zeros(lanes, np.uint64)
