@@ -30,6 +30,25 @@ def test_nearest_examples_match_all_cosines():
         assert len(near) == min(9, int((table @ unit(query) > 0).sum()))
 
 
+def test_skipped_blocks_hold_no_near_example(monkeypatch):
+    """Examples about ten subjects: searches leave most blocks out and still find what all cosines find."""
+    rng = np.random.default_rng(5)
+    draw = lambda subject: {f"t{t}": 1 for t in [*subject * 40 + rng.integers(0, 40, 12), *rng.integers(400, 3000, 5)]}
+    examples = [(i, i % 2, draw(i % 10)) for i in range(2000)]
+    weights = {f"t{t}": 1.0 for t in range(3000)}
+    model = toxicity.NearestExamples(examples, weights, neighbours=7)
+    visits, complete = [], model._complete
+    monkeypatch.setattr(model, "_complete", lambda scores, queries, visit: (visits.append(visit.mean()), complete(scores, queries, visit)))
+    table = np.zeros((2000, 3000))
+    for i, (_, _, counts) in enumerate(examples):
+        at, weight = model._vector(counts)
+        table[i, at] = weight
+    queries = [model._vector(draw(i % 10)) for i in range(60)]
+    for (at, weight), (_, near) in zip(queries, model.nearest_of_all(queries)):
+        assert np.allclose(near, np.sort(table[:, at] @ weight)[::-1][:7], atol=1e-5)
+    assert sum(visits) < 0.4
+
+
 def test_held_out_labels_are_predicted(spark, data_root):
     scores = toxicity.toxicity_scores(spark, f"{data_root}/sf0.1")
     found = scores.join(read_table(spark, f"{data_root}/sf0.1", "labels"), "doc_id").where("held_out").select("score", "predicted", "toxic").toPandas()

@@ -7,8 +7,13 @@ takes the exact ``neighbours`` nearest examples by cosine and their labels vote,
 with by far the most weight. That gives a score between 0 and 1 and the examples that speak
 for it. Texts without any known term take the overall share of positive labels.
 
-The examples are searched through an inverted index, whose most frequent terms are kept as a
-matrix. It is bounded by ``max_examples`` and goes to the executors once.
+The weights are not plain TF-IDF: in long texts the many words that say nothing about the label
+would decide which examples are near, and most insults would go unseen.
+
+The examples are searched through a block-max inverted index. Examples that share their weightiest
+term stand together in blocks, and the index keeps the highest weight of each frequent term in each
+block. That bounds the similarity of a whole block, so blocks that cannot hold one of the nearest
+examples are skipped. The index is bounded by ``max_examples`` and goes to the executors once.
 """
 
 from __future__ import annotations
@@ -33,8 +38,12 @@ NEIGHBOURS = 32
 HALF_CHI2 = 30.0
 #: Votes of the overall share of label 1, which keep a few weak neighbours from deciding alone.
 PRIOR_VOTES = 0.1
-#: Terms in more than one in so many examples are kept as whole rows.
-DENSE_SHARE = 32
+#: Terms in more than one in so many examples are frequent: they are bounded block by block.
+FREQUENT_SHARE = 32
+#: Examples of a block.
+BLOCK = 64
+#: What rounding may add to a similarity.
+_ROUNDING = 1e-5
 #: Texts compared at a time.
 _TOGETHER = 64
 _WORDS = re.compile(r"\w+")
@@ -52,29 +61,27 @@ class NearestExamples:
         self.term_ids = {t: i for i, t in enumerate(sorted(weights))}
         self.term_weights = np.array([weights[t] for t in self.term_ids])
         self.neighbours = neighbours
-        ids, labels, terms_of, weights_of = [], [], [], []
-        for key, label, counts in examples:
-            at, weight = self._vector(counts)
-            ids.append(key)
-            labels.append(label)
-            terms_of.append(at.astype(np.int32))
-            weights_of.append(weight.astype(np.float32))
-        self.ids, self.labels = np.array(ids, np.int64), np.array(labels, float)
-        self.prior = (self.labels.sum() + 1) / (len(ids) + 2)
-        term = np.concatenate(terms_of) if ids else np.zeros(0, np.int32)
+        listed = [(key, label, *self._vector(counts)) for key, label, counts in examples]
+        # Examples of a block should be alike, or its bounds say little: those that share a weighty term come together.
+        shared = np.bincount(np.concatenate([np.zeros(0, np.int64), *(e[2] for e in listed)]), minlength=len(weights)) - 1
+        listed.sort(key=lambda e: int(e[2][(e[3] ** 2 * shared[e[2]]).argmax()]) if len(e[2]) else -1)
+        self.ids, self.labels = np.array([e[0] for e in listed], np.int64), np.array([e[1] for e in listed], float)
+        self.prior = (self.labels.sum() + 1) / (len(listed) + 2)
+        term = np.concatenate([np.zeros(0, np.int64), *(e[2] for e in listed)])
         order = np.argsort(term, kind="stable")
-        self.rows = np.repeat(np.arange(len(ids), dtype=np.int32), [len(t) for t in terms_of])[order]
-        self.weights = np.concatenate(weights_of)[order] if ids else np.zeros(0, np.float32)
+        self.rows = np.repeat(np.arange(len(listed), dtype=np.int32), [len(e[2]) for e in listed])[order]
+        self.weights = np.concatenate([np.zeros(0), *(e[3] for e in listed)]).astype(np.float32)[order]
         # Where the postings of each term begin.
         self.starts = np.searchsorted(term[order], np.arange(len(self.term_ids) + 1))
-        # Terms of many examples are faster to add up as whole rows of a matrix.
-        often = np.flatnonzero(np.diff(self.starts) * DENSE_SHARE > len(ids))
-        self.dense_row = np.full(len(self.term_ids), -1)
-        self.dense_row[often] = np.arange(len(often))
-        self.dense = np.zeros((len(often), len(ids)), np.float32)
+        often = np.flatnonzero(np.diff(self.starts) * FREQUENT_SHARE > len(listed))
+        self.frequent = np.full(len(self.term_ids), -1)
+        self.frequent[often] = np.arange(len(often))
+        # Weights of the frequent terms by block, term and example, and their highest by term and block.
+        self.blocks = np.zeros((-(-len(listed) // BLOCK), len(often), BLOCK), np.float32)
         for row, t in enumerate(often):
             own = slice(self.starts[t], self.starts[t + 1])
-            self.dense[row, self.rows[own]] = self.weights[own]
+            self.blocks[self.rows[own] // BLOCK, row, self.rows[own] % BLOCK] = self.weights[own]
+        self.highest = np.ascontiguousarray(self.blocks.max(axis=2).T)
 
     def _vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         known = sorted((self.term_ids[t], n) for t, n in counts.items() if t in self.term_ids)
@@ -90,21 +97,40 @@ class NearestExamples:
         known = found >= 0
         return self._weighted(found[known], counts[known])
 
+    def _rare_scores(self, at: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """What the rare terms of a vector add to its similarity with each example."""
+        rare = self.frequent[at] < 0
+        begin, size = self.starts[at[rare]], self.starts[at[rare] + 1] - self.starts[at[rare]]
+        place = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+        return np.bincount(self.rows[place], np.repeat(weight[rare], size) * self.weights[place], len(self.blocks) * BLOCK)
+
     def nearest_of_all(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each vector ``(rows, similarities)`` of the nearest examples, most similar first."""
-        queries = np.zeros((len(vectors), len(self.dense)), np.float32)
+        queries = np.zeros((len(vectors), len(self.highest)), np.float32)
         for query, (at, weight) in zip(queries, vectors):
-            row = self.dense_row[at]
+            row = self.frequent[at]
             query[row[row >= 0]] = weight[row >= 0]
-        for scores, (at, weight) in zip(queries @ self.dense, vectors):
-            rare = self.dense_row[at] < 0
-            begin, size = self.starts[at[rare]], self.starts[at[rare] + 1] - self.starts[at[rare]]
-            place = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
-            scores = scores + np.bincount(self.rows[place], np.repeat(weight[rare], size) * self.weights[place], len(scores))
-            least = np.partition(scores, -self.neighbours)[-self.neighbours] if len(scores) > self.neighbours else 0.0
-            found = np.flatnonzero((scores >= least) & (scores > 0))
-            found = found[np.lexsort((found, -scores[found]))][: self.neighbours]
-            yield found, scores[found]
+        # Sums over the rare terms so far: never above the similarity, as no weight is negative.
+        scores = np.array([self._rare_scores(*v) for v in vectors], np.float32).reshape(len(vectors), len(self.blocks), BLOCK)
+        bounds = queries @ self.highest + scores.max(axis=2, initial=0)
+        # The most promising blocks come first; what they hold rules out most others.
+        first = np.argsort(-bounds, axis=1)[:, : -(-2 * self.neighbours // BLOCK)]
+        visit = np.zeros(bounds.shape, bool)
+        np.put_along_axis(visit, first, True, axis=1)
+        self._complete(scores, queries, visit)
+        held = np.take_along_axis(scores, first[:, :, None], axis=1).reshape(len(vectors), -1)
+        least = np.partition(held, -self.neighbours, axis=1)[:, -self.neighbours] if held.shape[1] >= self.neighbours else np.zeros(len(vectors))
+        self._complete(scores, queries, ~visit & (bounds + _ROUNDING >= least[:, None]))
+        for own, enough in zip(scores.reshape(len(vectors), -1), least):
+            found = np.flatnonzero((own >= enough) & (own > 0))
+            found = found[np.lexsort((self.ids[found], -own[found]))][: self.neighbours]
+            yield found, own[found]
+
+    def _complete(self, scores: np.ndarray, queries: np.ndarray, visit: np.ndarray) -> None:
+        """Add the frequent terms to the scores of the blocks that each query visits."""
+        for block in np.flatnonzero(visit.any(axis=0)):
+            own = np.flatnonzero(visit[:, block])
+            scores[own, block] += queries[own] @ self.blocks[block]
 
     def nearest(self, at: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return next(self.nearest_of_all([(at, weight)]))
