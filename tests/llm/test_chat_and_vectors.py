@@ -3,6 +3,7 @@
 from hashlib import sha256
 
 import numpy as np
+import pytest
 
 from warestar.llm import chat_format, vector_links
 from warestar.llm.chat_format import conversation_digests, format_conversations
@@ -72,3 +73,40 @@ def test_links_match_all_pairs(spark):
     assert all(links[i] <= want[i] for i in want)
     assert sum(links.values()) >= 0.97 * sum(want.values())
     assert {i for i, n in want.items() if n == 0} == {i for i, n in links.items() if n == 0}
+
+
+def _unit_vectors(rng, rows, size):
+    x = rng.normal(size=(rows, size))
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def _cells_of(units):
+    return vector_links.cell_keys(units, vector_links.TABLES, vector_links.PROBES, vector_links.SCALE)
+
+
+@pytest.mark.parametrize("size", [16, 64, 384])
+def test_pairs_just_above_the_least_cosine_share_a_cell(size):
+    rng = np.random.default_rng(11)
+    a, other = _unit_vectors(rng, 1000, size), _unit_vectors(rng, 1000, size)
+    other -= (a * other).sum(1, keepdims=True) * a
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    for cosine in (0.931, 0.95):
+        b = cosine * a + np.sqrt(1 - cosine**2) * other
+        assert (_cells_of(a)[..., :, None] == _cells_of(b)[..., None, :]).any(axis=(1, 2, 3)).mean() >= 0.95
+
+
+def test_unlike_vectors_rarely_share_a_cell():
+    keys = np.sort(_cells_of(_unit_vectors(np.random.default_rng(12), 5000, 64)).reshape(5000, -1), axis=1)
+    first = np.concatenate([np.ones((5000, 1), bool), keys[:, 1:] != keys[:, :-1]], axis=1)
+    sizes = np.unique(keys[first], return_counts=True)[1]
+    # At most two pairs in a thousand are compared.
+    assert (sizes * (sizes - 1) // 2).sum() <= 0.002 * (5000 * 4999 // 2)
+
+
+def test_vectors_of_an_empty_table_and_without_an_id(spark):
+    kinds = "vec_id long, embedding array<float>, label int"
+    assert vector_links.near_vectors(spark.createDataFrame([], kinds)).collect() == []
+    # Made-up rows: two without an id beside a pair of copies.
+    rows = [(None, [1.0, 2.0], 1), (None, [1.0, 2.0], 1), (4, [1.0, 2.0], 1), (3, [1.0, 2.0], 1)]
+    got = sorted(vector_links.near_vectors(spark.createDataFrame(rows, kinds)).collect(), key=lambda r: r.vec_id or 0)
+    assert [tuple(r) for r in got] == [(None, 0, None, False)] * 2 + [(3, 1, 3, True), (4, 1, 3, False)]

@@ -1,9 +1,10 @@
 """Near-duplicate vectors of equal label, by lattice hashing.
 
-Each table projects the unit vectors to eight random dimensions and decodes the result to the
-nearest point of the E8 lattice. Vectors that share a lattice cell are compared; each one also
-visits the neighbouring cells it lies closest to, so that pairs on either side of a cell's border
-meet as well. Every candidate's cosine is computed in double precision.
+Each table projects the unit vectors to two times eight random dimensions and decodes either half
+to the nearest point of the E8 lattice. Vectors that share both points, a cell, are compared; each
+one also visits the neighbouring cells it lies closest to, so that pairs on either side of a cell's
+border meet as well. Every candidate's cosine is computed in double precision. Two wide lattice
+cells together part unlike vectors far better than a narrow one that keeps as many near pairs.
 
 A cell may hold a very large group of near copies. Its rows are dealt into chunks that are
 compared two at a time, so no task holds the whole cell. Pairs are counted where they stand and
@@ -26,18 +27,18 @@ from warestar.session import checkpoint_root
 from warestar.sources.tables import read_table
 
 LEAST_COSINE = 0.93
-TABLES = 16
+TABLES = 24
 #: Cells that a vector visits in each table, its own included.
 PROBES = 2
 #: Lattice cells per unit length: higher means fewer candidates and more missed pairs.
-SCALE = 0.7
+SCALE = 0.5
 #: Rows of a cell that are compared with each other in one piece.
 CHUNK = 1024
 
 
 @lru_cache(maxsize=4)
 def _directions(size: int, tables: int) -> np.ndarray:
-    return np.random.default_rng(23).normal(size=(size, tables, 8))
+    return np.random.default_rng(23).normal(size=(size, tables, 2, 8))
 
 
 def _nearest_even(x: np.ndarray) -> np.ndarray:
@@ -59,21 +60,28 @@ def nearest_lattice_point(x: np.ndarray) -> np.ndarray:
 
 
 def cell_keys(units: np.ndarray, tables: int, probes: int, scale: float) -> np.ndarray:
-    """``[vector, table * probe]`` keys of the cells that each vector visits."""
-    x = np.einsum("nd,dtk->ntk", units, _directions(units.shape[1], tables)) * scale
+    """``[vector, table, probe]`` keys of the cells that each vector visits."""
+    directions = _directions(units.shape[1], tables)
+    x = np.zeros((len(units), *directions.shape[1:]))
+    # Added up in one fixed order: a vector must visit the same cells whatever rows stand beside it.
+    for component, direction in zip(units.T, directions * scale):
+        x += component[:, None, None, None] * direction
     home = nearest_lattice_point(x)
-    points = [home]
     away = x - home
+    far = np.linalg.norm(away, axis=-1, keepdims=True)
+    # The half that lies further from its point is closer to a border, and is moved first.
+    moved = far == far.max(axis=2, keepdims=True)
+    points = [home]
     for probe in range(1, probes):
         # Stepping on from the cell's centre crosses the nearest borders first.
-        push = away * (1 + 0.7 * probe) / np.maximum(np.linalg.norm(away, axis=-1, keepdims=True), 1e-9)
-        points.append(nearest_lattice_point(home + push))
-    cells = (np.stack(points, axis=2) * 2).astype(np.int64)
+        push = away * (1 + 0.7 * ((probe + 1) // 2)) / np.maximum(far, 1e-9)
+        points.append(np.where(moved if probe % 2 else ~moved, nearest_lattice_point(home + push), home))
+    cells = (np.stack(points, axis=2) * 2).astype(np.int64).reshape(len(units), tables, probes, 16)
     key = np.broadcast_to(np.arange(1, tables + 1)[None, :, None], cells.shape[:3]).astype(np.uint64)
-    for axis in range(8):
+    for axis in range(16):
         key = (key ^ cells[..., axis].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         key = key ^ key >> np.uint64(29)
-    return key.view(np.int64).reshape(len(units), -1)
+    return key.view(np.int64)
 
 
 def _vectors(column: pa.Array) -> np.ndarray:
@@ -104,7 +112,7 @@ def _cells(rows: DataFrame, tables: int, probes: int, scale: float) -> DataFrame
     def visited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                keys = cell_keys(_vectors(batch.column(2)), tables, probes, scale)
+                keys = cell_keys(_vectors(batch.column(2)), tables, probes, scale).reshape(len(batch), -1)
                 keys.sort(axis=1)
                 fresh = np.concatenate([np.ones((len(keys), 1), bool), keys[:, 1:] != keys[:, :-1]], axis=1)
                 row, _ = np.nonzero(fresh)
@@ -137,7 +145,8 @@ def _compared(pieces: DataFrame, least: float, tables: int, probes: int, scale:
             piece, node, cell, copies, side = (rows.column(n).to_numpy() for n in ("piece", "node", "cell", "copies", "side"))
             units = _vectors(pa.concat_arrays(rows.column("unit").chunks))
             label = rows.column("label").to_numpy()
-            keys = cell_keys(units, tables, probes, scale)
+            # Cells of the rows that have a near one so far.
+            keys, known = np.zeros((len(rows), tables, probes), np.int64), np.zeros(len(rows), bool)
             links = np.zeros(len(rows), np.int64)
             ends_a, ends_b, apart = [], [], 1
             while apart < len(rows) and len(a := np.flatnonzero(piece[apart:] == piece[:-apart])):
@@ -146,10 +155,14 @@ def _compared(pieces: DataFrame, least: float, tables: int, probes: int, scale:
                 a, b = (x[(side[a] != side[b]) | (side[a] == 0)] for x in (a, b))
                 near = (np.einsum("ij,ij->i", units[a], units[b]) >= least) & (cell[a] == cell[b]) & (label[a] == label[b])
                 a, b = a[near], b[near]
+                ends = np.zeros(len(rows), bool)
+                ends[a] = ends[b] = True
+                if len(fresh := np.flatnonzero(ends & ~known)):
+                    keys[fresh], known[fresh] = cell_keys(units[fresh], tables, probes, scale), True
                 for at in range(0, len(a), 4096):
                     p, q = a[at : at + 4096], b[at : at + 4096]
-                    common = (keys[p][:, :, None] == keys[q][:, None, :]).any(axis=2)
-                    first = np.where(common, keys[p], np.iinfo(np.int64).max).min(axis=1) == cell[p]
+                    common = (keys[p][:, :, :, None] == keys[q][:, :, None, :]).any(axis=3)
+                    first = np.where(common, keys[p], np.iinfo(np.int64).max).min(axis=(1, 2)) == cell[p]
                     np.add.at(links, p[first], copies[q[first]])
                     np.add.at(links, q[first], copies[p[first]])
                     ends_a.append(p[first])
