@@ -18,10 +18,10 @@ import zlib
 
 import numpy as np
 
-LANES = 4096
+LANES = 8192
 _LEAST_STEPS = 64
 _HEAD = struct.Struct("<4sIQI")
-_MAGIC = b"IDB2"
+_MAGIC = b"IDB3"
 # An id takes a part of 2**32: a choice of 2**12, and within the last choice an id of 2**20.
 _CHOICE_BITS, _ID_BITS = 12, 20
 _PAIR_SLOTS = 1 << 18
@@ -55,6 +55,13 @@ class _Model:
         free = (1 << _ID_BITS) - len(self.counts)
         widths = 1 + self.counts * free // max(int(self.counts.sum()), 1)
         self.ends = np.concatenate([[0], np.cumsum(widths)])
+        self.owners = None
+
+    def owner(self, place: np.ndarray) -> np.ndarray:
+        """The ids whose parts of the frequency distribution hold these places."""
+        if self.owners is None:
+            self.owners = np.repeat(np.arange(len(self.counts), dtype=np.int32), np.diff(self.ends))
+        return self.owners.take(place).astype(np.int64)
 
     def predict(self) -> tuple[np.ndarray, np.ndarray]:
         """The ids that the two orders expect; sets the shares of the mixed distribution."""
@@ -91,8 +98,8 @@ class _Model:
         self.recent.append(others)
         self.two, self.one = self.one, ids
         self.steps += 1
-        # Often at first, then each time an eighth has been added.
-        if self.steps - self.refreshed > self.refreshed // 8:
+        # Often at first, then each time a quarter has been added.
+        if self.steps - self.refreshed > self.refreshed // 4:
             self.refreshed = self.steps
             self._refresh()
 
@@ -207,7 +214,7 @@ def decode_ids(block: bytes) -> np.ndarray:
         choice = (place >= second).astype(np.int64) + (place >= third)
         rest = np.flatnonzero(choice == 2)
         inside = (place - third).take(rest) // model.shares.take(3 * model.mood.take(rest) + 2)
-        others = np.searchsorted(model.ends, inside, side="right") - 1
+        others = model.owner(inside)
         reader.take(*model.span(choice, rest, others))
         now[:] = np.where(choice == 0, a, b)
         now[rest] = others
