@@ -39,13 +39,13 @@ HALF_CHI2 = 30.0
 #: Votes of the overall share of label 1, which keep a few weak neighbours from deciding alone.
 PRIOR_VOTES = 0.1
 #: Terms in more than one in so many examples are frequent: they are bounded block by block.
-FREQUENT_SHARE = 32
+FREQUENT_SHARE = 12
 #: Examples of a block.
 BLOCK = 64
 #: What rounding may add to a similarity.
 _ROUNDING = 1e-5
 #: Texts compared at a time.
-_TOGETHER = 64
+_TOGETHER = 256
 _WORDS = re.compile(r"\w+")
 
 
@@ -92,8 +92,8 @@ class NearestExamples:
         return at, weight / np.linalg.norm(weight) if len(at) else weight
 
     def _text_vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        own = terms(text)
-        found, counts = np.unique(np.fromiter(map(self.term_ids.get, own, repeat(-1)), np.int64, len(own)), return_counts=True)
+        own = Counter(terms(text))
+        found, counts = np.fromiter(map(self.term_ids.get, own, repeat(-1)), np.int64, len(own)), np.fromiter(own.values(), np.int64, len(own))
         known = found >= 0
         return self._weighted(found[known], counts[known])
 
@@ -111,7 +111,9 @@ class NearestExamples:
             row = self.frequent[at]
             query[row[row >= 0]] = weight[row >= 0]
         # Sums over the rare terms so far: never above the similarity, as no weight is negative.
-        scores = np.array([self._rare_scores(*v) for v in vectors], np.float32).reshape(len(vectors), len(self.blocks), BLOCK)
+        scores = np.empty((len(vectors), len(self.blocks), BLOCK), np.float32)
+        for own, vector in zip(scores, vectors):
+            own.reshape(-1)[:] = self._rare_scores(*vector)
         bounds = queries @ self.highest + scores.max(axis=2, initial=0)
         # The most promising blocks come first; what they hold rules out most others.
         first = np.argsort(-bounds, axis=1)[:, : -(-2 * self.neighbours // BLOCK)]
@@ -122,7 +124,10 @@ class NearestExamples:
         least = np.partition(held, -self.neighbours, axis=1)[:, -self.neighbours] if held.shape[1] >= self.neighbours else np.zeros(len(vectors))
         self._complete(scores, queries, ~visit & (bounds + _ROUNDING >= least[:, None]))
         for own, enough in zip(scores.reshape(len(vectors), -1), least):
-            found = np.flatnonzero((own >= enough) & (own > 0))
+            found = np.flatnonzero(own >= enough if enough > 0 else own > 0)
+            if len(found) > 2 * self.neighbours:
+                near = own[found]
+                found = found[near >= np.partition(near, -self.neighbours)[-self.neighbours]]
             found = found[np.lexsort((self.ids[found], -own[found]))][: self.neighbours]
             yield found, own[found]
 
