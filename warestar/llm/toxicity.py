@@ -129,7 +129,7 @@ class NearestExamples:
                 near = own[found]
                 found = found[near >= np.partition(near, -self.neighbours)[-self.neighbours]]
             found = found[np.lexsort((self.ids[found], -own[found]))][: self.neighbours]
-            yield found, own[found]
+            yield found, own[found].astype(float)
 
     def _complete(self, scores: np.ndarray, queries: np.ndarray, visit: np.ndarray) -> None:
         """Add the frequent terms to the scores of the blocks that each query visits."""
