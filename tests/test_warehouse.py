@@ -1,7 +1,9 @@
 """The warehouse build against its plain-SQL statement, on the small tables and the odd rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from warestar.functions.keys import packed_text, unpacked_text
 from warestar.plans import warehouse as w
 from warestar.plans import warehouse_sql as q
 
@@ -28,3 +30,12 @@ CASES = [
 def test_build_matches_sql(spark, small_dir, odd_dir, assert_matches_sql, job, sql, ordered, which):
     data_dir = small_dir if which == "small" else odd_dir
     assert_matches_sql(job(spark, data_dir), sql, data_dir, ordered=ordered)
+
+
+def test_key_checks_move_guids_in_half_the_space(spark):
+    guid = "0123ABCD-4567-89EF-0123-456789ABCDEF"
+    texts = [guid, guid.lower(), guid + "\n", guid.replace("-", ""), "", "é", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", packed_text(F.col("t")).alias("p"))
+    got = rows.select("t", F.octet_length("p").alias("size"), unpacked_text(F.col("p")).alias("back")).collect()
+    assert [r.back for r in got] == texts and got[0].size == 17
+    assert rows.select("p").distinct().count() == len(texts)
