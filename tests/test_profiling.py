@@ -1,7 +1,9 @@
 """Profiling queries against their plain-SQL statements."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from seven_lines import seven_lines
 from warestar.plans import profiling as p
 from warestar.plans import profiling_sql as q
 
@@ -33,3 +35,13 @@ def test_profiles_find_planted_conflicts(spark, small_dir):
     assert p.product_id_conflicts(spark, small_dir).count() > 0
     assert p.product_name_conflicts(spark, small_dir).count() > 0
     assert p.repeated_export_rows(spark, small_dir).count() > 0
+
+
+def test_only_lines_of_repeated_ids_are_compared_whole(spark, tmp_path, capsys):
+    lines = seven_lines(spark)[0]
+    changed = lines.where("row_id = 2").withColumn("city", F.lit("Elsewhere"))
+    lines.unionByName(lines.where("row_id < 3")).unionByName(changed).write.parquet(f"{tmp_path}/order_export.parquet")
+    found = p.repeated_export_rows(spark, str(tmp_path))
+    assert {tuple(r) for r in found.collect()} == {(1, 2, True), (2, 3, False)}
+    found.explain()
+    assert "Join" in capsys.readouterr().out

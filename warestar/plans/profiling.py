@@ -123,13 +123,16 @@ def case_variant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row IDs exported more than once, and whether the copies are identical."""
+    """Row IDs exported more than once, and whether the copies are identical.
+
+    Only the lines of repeated IDs are compared as a whole.
+    """
     lines = read_table(spark, data_dir, "order_export")
+    repeated = lines.groupBy(F.col("row_id").alias("_id")).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
     whole_row = F.struct(*[F.col(f.name) for f in ORDER_EXPORT.fields])
-    per_id = lines.groupBy("row_id").agg(
-        F.count(F.lit(1)).alias("copies"), F.countDistinct(F.struct(whole_row.alias("r"))).alias("_versions")
-    )
-    return per_id.where(F.col("copies") > 1).select("row_id", "copies", (F.col("_versions") == 1).alias("identical"))
+    copies = lines.join(repeated, F.col("row_id").eqNullSafe(F.col("_id")))
+    per_id = copies.groupBy("row_id", "copies").agg(F.countDistinct(F.struct(whole_row.alias("r"))).alias("_versions"))
+    return per_id.select("row_id", "copies", (F.col("_versions") == 1).alias("identical"))
 
 
 def ship_date_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
