@@ -6,6 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from seven_lines import seven_lines
 from warestar.operators.free_ids import free_ids
 from warestar.operators.publish import read_published
 from warestar.plans import migrate
@@ -86,3 +87,9 @@ def test_free_ids_avoid_taken_ones(spark):
     taken = spark.createDataFrame([(first["n1"].lower(),), (None,), (first["n2"],)], "id string")
     again = {r.name: r.new_id for r in free_ids(rows.repartition(5), "name", "prefix", taken).collect()}
     assert len(set(again.values())) == 50 and {n for n in first if first[n] != again[n]} == {"n1", "n2"}
+
+
+def test_lines_are_kept_in_column_files(spark):
+    tables = clean_tables(dict(zip(migrate.STAGING, seven_lines(spark))))
+    assert tables["dim_orders"].count() and all(path.endswith(".parquet") for path in tables["key_repairs"].inputFiles())
+    assert tables["key_repairs"].inputFiles()
