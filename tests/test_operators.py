@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from warestar.functions.keys import guid_key
 from warestar.functions.money import round_money, whole_percent
 from warestar.functions.text import split_name
+from warestar.operators.candidates import mark_candidates
 from warestar.operators.dedupe import latest_per_key, max_by_struct
 from warestar.operators.quality import check_foreign_key, check_primary_key
 from warestar.operators.sequence import sequence_key
@@ -115,3 +116,17 @@ def test_retype_refuses_nulls_instead_of_dropping_rows(spark):
     assert retype_column(df.where("x is not null"), "x", "int", nullable=False).collect()[0].x == 1
     with pytest.raises(Exception, match="x would hold null"):
         retype_column(df, "x", "int", nullable=False).collect()
+
+
+def test_candidates_keep_every_match_and_move_no_rows(spark):
+    rows = spark.range(100_000).select("id", F.when(F.col("id") % 1000 > 0, F.col("id").cast("string")).alias("name"))
+    keys = rows.where("id % 100 = 0")
+    marked = mark_candidates(rows, ["id", "name"], keys, "candidate")
+    assert marked.columns == ["id", "name", "candidate"]
+    assert marked.where("id % 100 = 0 and not candidate").isEmpty()
+    assert 1000 <= marked.where("candidate").count() < 1100
+    assert mark_candidates(rows, ["name"], keys.where("name is null"), "candidate").where("candidate").count() == 100
+    assert mark_candidates(rows, ["id"], keys.limit(0), "candidate").where("candidate").isEmpty()
+    # Only the keys are dealt out.
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warestar.operators.candidates import mark_candidates
 from warestar.operators.publish import all_published_paths, new_version_id, newest_version, read_published, version_path
 from warestar.operators.updates import patch_by_key, update_from_join
 from warestar.plans.checks import publish_checked
 from warestar.plans.migrate import publish_sources, staged_sources
-from warestar.plans.warehouse import dim_products, keyed_lines, latest_patches, order_lines_wide, orders_with_return_flag
-from warestar.session import scratch_path
+from warestar.plans.warehouse import dim_products, keyed_lines, latest_patches, order_lines_wide, orders_with_return_flag, product_tuples
+from warestar.session import scratch_path, stored
 
 NAMES = ["first_name", "last_name"]
 
@@ -35,11 +36,14 @@ def changed_values(old: DataFrame, new: DataFrame, table_name: str, key: str, co
 def return_flags(lines: DataFrame, returns: DataFrame, late: DataFrame, people: DataFrame, details: DataFrame) -> DataFrame:
     """``(order_id, is_returned)`` of the orders that a late return can touch.
 
-    An order belongs to one customer, so the lines of the customers with a late return decide.
+    An order has one customer and date, so all lines of the customers and dates with a late return decide.
+    A few others come along, whose flags stay what they are.
     """
-    touched = lines.join(late.select("order_id").distinct(), "order_id", "left_semi").select("customer_id").distinct()
-    theirs = lines.join(touched, "customer_id", "left_semi")
-    wide = order_lines_wide(theirs, returns, people, dim_products(lines), details)
+    day = ["customer_id", "order_date"]
+    touched = mark_candidates(lines, ["order_id"], late, "_touched").where("_touched").select(*day)
+    theirs = stored(mark_candidates(lines, day, touched, "_touched").where("_touched").drop("_touched"), "touched-lines")
+    products = dim_products(stored(product_tuples(lines), "exported-products"))
+    wide = order_lines_wide(theirs, returns, people, products, details)
     return orders_with_return_flag(keyed_lines(wide)).select("order_id", "is_returned")
 
 
@@ -63,9 +67,11 @@ def apply_corrections(spark: SparkSession, root: str, returns: DataFrame, fixes:
 
     orders, customers = current["dim_orders"], current["dim_customers"]
     flags = return_flags(current["staged_orders"], all_returns, late["staged_returns"], current["dim_people"], current["dim_customer_details"])
+    flags = stored(flags, "return-flags")
+    flagged = mark_candidates(orders, ["order_id"], flags, "_flagged").where("_flagged")
     winners = latest_patches(all_fixes.join(late["staged_fixes"].select("customer_id").distinct(), "customer_id", "left_semi"))
     changes = {
-        "dim_orders": changed_values(orders, flags, "dim_orders", "order_id", ["is_returned"]).checkpoint(),
+        "dim_orders": changed_values(flagged, flags, "dim_orders", "order_id", ["is_returned"]).checkpoint(),
         "dim_customers": changed_values(customers, winners, "dim_customers", "customer_id", NAMES).checkpoint(),
     }
     written = {name: rows for name, rows in late.items() if not rows.isEmpty()}
@@ -75,7 +81,11 @@ def apply_corrections(spark: SparkSession, root: str, returns: DataFrame, fixes:
         paths[name] = [*paths[name], f"{base}/{name}"]
     if not changes["dim_orders"].isEmpty():
         new_flags = changes["dim_orders"].select(F.col("record_key").alias("order_id"), F.col("new_value").alias("is_returned"))
-        update_from_join(orders, "order_id", new_flags, "order_id", {"is_returned": "is_returned"}).write.parquet(f"{base}/dim_orders")
+        # Only orders that may have a new flag are brought together with it; the others are copied as they lie.
+        marked = mark_candidates(orders, ["order_id"], new_flags, "_changed")
+        corrected = update_from_join(marked.where("_changed"), "order_id", new_flags, "order_id", {"is_returned": "is_returned"})
+        corrected = corrected.unionByName(marked.where("not _changed")).drop("_changed")
+        corrected.write.option("compression", "zstd").parquet(f"{base}/dim_orders")
         paths["dim_orders"] = [f"{base}/dim_orders"]
     if not changes["dim_customers"].isEmpty():
         patch_by_key(customers, "customer_id", winners, NAMES).write.parquet(f"{base}/dim_customers")
