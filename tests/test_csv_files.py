@@ -5,6 +5,7 @@ import tempfile
 from collections import Counter
 
 from table_compare import norm_rows
+from test_plans import physical_plan
 from warestar.plans.exports import load_large_file
 from warestar.sources.csv_files import csv_load, read_export_files
 from warestar.sources.export_csv import classify_lines, typed_rows
@@ -74,3 +75,14 @@ def test_line_numbers_do_not_depend_on_the_splits(spark):
     reasons = Counter(r.reason for r in loaded[0])
     assert reasons == Counter({None: 14, "bad_value": 21, "field_count": 14})
     assert {r.line_no % 9 for r in loaded[0] if r.reason is None} == {2, 4} and all(r.line is None for r in loaded[0] if r.reason is None)
+
+
+def test_lines_of_one_large_file_are_not_brought_to_one_task(spark, tmp_path):
+    (tmp_path / "labels.csv").write_text("id,first,last,label\nC1,Ann,Lee,Female\n")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical_plan(classify_lines(read_export_files(spark, str(tmp_path)), "labels", large_files=True))
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

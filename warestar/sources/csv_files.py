@@ -37,11 +37,11 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line"),
     ).write.parquet(held)
     lines = spark.read.parquet(held)
-    # One row per split. A split lies in one task, so its places follow each other.
+    # One row per split, of which Spark's driver holds a list anyway. A split lies in one task, so its places follow each other.
     splits = lines.groupBy("file_name", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     starts = splits.select("file_name", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
-    numbered = lines.join(starts, ["file_name", "split"]).withColumn("line_no", F.col("place") + F.col("shift"))
+    numbered = lines.join(F.broadcast(starts), ["file_name", "split"]).withColumn("line_no", F.col("place") + F.col("shift"))
     return numbered.select(F.xxhash64("file_name", "line_no").alias("line_id"), "file_name", "line_no", "line")
 
 
