@@ -7,6 +7,7 @@ from test_plans import physical_plan
 from warestar.functions.keys import packed_text, unpacked_text
 from warestar.plans import warehouse as w
 from warestar.plans import warehouse_sql as q
+from warestar.session import stored
 from warestar.sources.tables import ORDER_EXPORT, REGION_MANAGERS, RETURN_EXPORT
 
 CASES = [
@@ -57,3 +58,13 @@ def test_lines_move_once_for_the_fact(spark):
         assert len([step for step in moves if "_ws_part" not in step]) == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_returns_are_numbered_from_rows_stored_once_as_bytes(spark, monkeypatch):
+    held = []
+    monkeypatch.setattr(w, "stored", lambda df, label: held.append(dict(df.dtypes)) or stored(df, label))
+    a, b = "0123ABCD-4567-89EF-0123-456789ABCDEF", "F123ABCD-4567-89EF-0123-456789ABCDEF"
+    pairs = spark.createDataFrame([(b, "Yes"), (a, "Yes"), (a, None), (a, "Yes")], "order_id string, returned string")
+    got = sorted(map(tuple, w.numbered_returns(pairs).collect()))
+    assert got == [(30001, a, "No"), (30002, a, "Yes"), (30003, b, "Yes")]
+    assert [types["guid"] for types in held] == ["binary"]

@@ -29,7 +29,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from warestar.functions.keys import guid_key
+from warestar.functions.keys import guid_key, packed_text, unpacked_text
 from warestar.functions.money import MONEY, round_money, whole_percent
 from warestar.functions.text import split_name
 from warestar.operators.dedupe import max_by_struct
@@ -342,9 +342,25 @@ def order_returns(keyed: DataFrame) -> DataFrame:
 
 
 def numbered_returns(pairs: DataFrame) -> DataFrame:
-    """Distinct ``(order_id, returned)`` pairs numbered from 30001; a missing flag becomes 'No'."""
-    numbered = sequence_key(pairs, ["order_id", "returned"], "return_id", RETURNS_START)
-    return numbered.select("return_id", "order_id", F.coalesce("returned", F.lit("No")).alias("returned"))
+    """Distinct ``(order_id, returned)`` pairs numbered from 30001; a missing flag becomes 'No'.
+
+    GUIDs hardly compress, so the pairs move once, as bytes, to the range of GUIDs they are numbered in.
+    """
+    packed = pairs.select(F.substring("order_id", 1, RANGE_DIGITS).alias("guid_range"), packed_text(F.col("order_id")).alias("guid"), "returned")
+    in_range = Window.partitionBy("guid_range").orderBy(*_asc("guid", "returned"))
+    placed = packed.repartition("guid_range").distinct().withColumn("position", F.row_number().over(in_range))
+    placed = stored(placed, "returns")
+    number = (F.lit(RETURNS_START - 1) + F.col("offset") + F.col("position")).cast("int").alias("return_id")
+    numbered = placed.join(rows_before(placed, "position"), "guid_range")
+    return numbered.select(number, unpacked_text(F.col("guid")).alias("order_id"), F.coalesce("returned", F.lit("No")).alias("returned"))
+
+
+def rows_before(rows: DataFrame, position: str) -> DataFrame:
+    """The number of rows in earlier ranges of GUIDs, where ``position`` counts those of a range."""
+    sizes = rows.groupBy("guid_range").agg(F.max(position).alias("size"))
+    earlier = Window.orderBy("guid_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range of GUIDs: a size bound known before the job runs.
+    return F.broadcast(sizes.select("guid_range", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset")))
 
 
 def fact_rows(keyed: DataFrame) -> DataFrame:
@@ -401,10 +417,7 @@ def numbered_fact(rows: DataFrame, more: Sequence[str] = ()) -> DataFrame:
 
     ``more`` names columns of their orders to add.
     """
-    sizes = rows.groupBy("guid_range").agg(F.max("fact_position").alias("size"))
-    earlier = Window.orderBy("guid_range").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per range of GUIDs: a size bound known before the job runs.
-    offsets = F.broadcast(sizes.select("guid_range", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset")))
+    offsets = rows_before(rows, "fact_position")
     number = (F.lit(FACT_START - 1) + F.col("offset") + F.col("fact_position")).cast("int").alias("order_sales_id")
     money = {c: F.col(c).cast(MONEY) for c in ("sales", "profit")}
     return rows.where("new_fact").join(offsets, "guid_range").withColumns(money).select(number, "order_id", "product_id", *MEASURES, "region_id", *more)
@@ -455,7 +468,7 @@ class Warehouse:
     def order_returns(self) -> DataFrame:
         if not self.shared:
             return order_returns(self.keyed)
-        return numbered_returns(self.order_rows.select("order_id", "returned").distinct())
+        return numbered_returns(self.order_rows.select("order_id", "returned"))
 
     def fact_order_sales(self) -> DataFrame:
         return numbered_fact(self.order_rows)
