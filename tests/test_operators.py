@@ -6,12 +6,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from test_plans import physical_plan
 from warestar.functions.keys import guid_key
 from warestar.functions.money import round_money, whole_percent
 from warestar.functions.text import split_name
 from warestar.operators.candidates import mark_candidates
 from warestar.operators.dedupe import latest_per_key, max_by_struct
-from warestar.operators.quality import check_foreign_key, check_primary_key
+from warestar.operators.quality import check_foreign_key, check_primary_key, reconcile_columns
 from warestar.operators.sequence import sequence_key
 from warestar.operators.updates import backfill_if_null, fill_null, patch_by_key, update_from_join
 
@@ -130,3 +131,12 @@ def test_candidates_keep_every_match_and_move_no_rows(spark):
     # Only the keys are dealt out.
     plan = marked._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_reconciled_guids_move_as_bytes(spark):
+    guid = "0123ABCD-4567-89EF-0123-456789ABCDEF"
+    left = spark.createDataFrame([(guid, "Yes"), (None, "No")], "k string, x string")
+    right = spark.createDataFrame([(guid, "Yes"), (guid, "No"), (None, "No")], "k string, y string")
+    pairs = reconcile_columns(left, right, "k", "x", "y", "same")
+    assert sorted(map(tuple, pairs.collect())) == [(guid, "Yes", "No", "NO"), (guid, "Yes", "Yes", "YES")]
+    assert "unhex" in physical_plan(pairs)
