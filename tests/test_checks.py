@@ -4,6 +4,7 @@ import pytest
 
 from warestar.plans import checks as c
 from warestar.plans import warehouse_sql as q
+from warestar.session import stored
 
 CASES = [
     (c.check_primary_keys, q.CHECK_PRIMARY_KEYS_SQL),
@@ -32,3 +33,10 @@ def test_star_sales_add_up_to_the_fact(spark, data_root):
     grouped = c.star_sales_by_category_region(spark, data_dir).agg(F.sum("total_sales"), F.sum("fact_rows")).first()
     fact = c.migration_sales_totals(spark, data_dir).collect()
     assert any(grouped[0] in r and grouped[1] in r for r in map(tuple, fact))
+
+
+def test_foreign_keys_are_read_from_rows_that_are_stored_already(spark, small_dir, monkeypatch):
+    held = []
+    monkeypatch.setattr(c, "stored", lambda df, label: held.append(df.columns) or stored(df, label))
+    c.check_foreign_keys(spark, small_dir)
+    assert held == [["customer_id"]]

@@ -117,10 +117,11 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphan values of the nine declared foreign keys."""
     wh = build(spark, data_dir, with_customers=True, shared=True)
     columns = referenced_columns()
-    # Read several times, as child and as parent: their keys are kept so that no read rebuilds a table.
     # No reference names a fact row, so the fact stays without numbers.
     tables = warehouse_tables(wh, [t for t in columns if t != "fact_order_sales"]) | {"fact_order_sales": wh.fact_rows()}
-    return foreign_key_violations({t: stored(df.select(*columns[t]), "keys") for t, df in tables.items()})
+    # Tables are read several times, as child and as parent. Only the customers are not read from stored rows.
+    tables["dim_customers"] = stored(tables["dim_customers"].select(*columns["dim_customers"]), "keys")
+    return foreign_key_violations(tables)
 
 
 def reconcile_return_flag(spark: SparkSession, data_dir: str) -> DataFrame:
